@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estrela.plans import models, warehouse
+from estrela.operators.dates import date_spine
+from estrela.plans import models, reports, warehouse
 from estrela.session import read_table
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
 
@@ -83,3 +84,113 @@ def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def award_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.award_star(_silver(spark, tables_dir))
+
+
+# Reports ----------------------------------------------------------------------------------------
+
+def _fact_inst(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return models.fact_with_institution(_silver(spark, tables_dir), extra)
+
+
+def _dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.award_dates(_awards(spark, tables_dir))
+
+
+def amount_by_year_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.amount_by_year_institution(_fact_inst(spark, tables_dir))
+
+
+def top_institutions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_institutions_by_year(_fact_inst(spark, tables_dir))
+
+
+def year_over_year_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.year_over_year_amount(_fact_inst(spark, tables_dir))
+
+
+def cumulative_amount_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cumulative_amount_by_institution(_fact_inst(spark, tables_dir))
+
+
+def approx_distinct_holders_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_holders_by_institution(_fact_inst(spark, tables_dir, ("bolsista",)))
+
+
+def awards_by_bimester(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.awards_by_bimester(models.fact_awards(_silver(spark, tables_dir)))
+
+
+def monthly_release_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_release_totals(models.fact_awards(_silver(spark, tables_dir)))
+
+
+def release_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.release_gap_days(_dates(spark, tables_dir))
+
+
+def date_bounds_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.date_bounds_awards(_dates(spark, tables_dir))
+
+
+def date_spine_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return date_spine(_dates(spark, tables_dir), "data", "data")
+
+
+def first_release_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.first_release_cohorts(_silver(spark, tables_dir))
+
+
+def calendar_for_update_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.calendar_for_days(read_table(spark, tables_dir, "award_updates"), "received_at")
+
+
+def amount_percentiles_by_programme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.amount_percentiles_by_programme(_silver(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_amount_quantiles(_silver(spark, tables_dir))
+
+
+def award_amount_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.award_amount_conflicts(_silver(spark, tables_dir))
+
+
+def holder_award_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holder_award_counts(_silver(spark, tables_dir))
+
+
+def holder_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holder_spelling_variants(_awards(spark, tables_dir))
+
+
+def holders_across_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holders_across_institutions(_silver(spark, tables_dir))
+
+
+def holders_per_programme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holders_per_programme(_silver(spark, tables_dir))
+
+
+def institution_canonical_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.institution_canonical_names(_awards(spark, tables_dir))
+
+
+def title_case_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.title_case_names(_awards(spark, tables_dir))
+
+
+def duplicate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_source_rows(_awards(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.column_null_profile(_awards(spark, tables_dir))
+
+
+def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = _silver(spark, tables_dir)
+    return reports.star_integrity_report(
+        models.fact_awards(silver), models.dim_holders(silver), models.dim_institutions(silver),
+        models.dim_calendar(silver),
+    )

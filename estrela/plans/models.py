@@ -131,7 +131,11 @@ def award_star(silver: DataFrame) -> DataFrame:
     )
 
 
-def fact_with_institution(silver: DataFrame) -> DataFrame:
-    """Fact rows with the institution dimension's title-cased acronym (null where no row matches)."""
+def fact_with_institution(silver: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows (plus ``extra`` silver columns) with the institution dimension's title-cased acronym.
+
+    The acronym is null where the row's id finds no dimension row (a null id).
+    """
     institutions = dim_institutions(silver).select("id", "sigla_instituicao")
-    return fact_awards(silver).join(institutions, "id", "left")
+    rows = silver.select(*FACT_COLUMNS, *[F.col(c).alias(f"raw_{c}") for c in extra])
+    return rows.join(institutions, "id", "left")

@@ -16,6 +16,28 @@ CASES = [
     (jobs.dim_institutions, "dim_institutions"),
     (jobs.dim_calendar, "dim_calendar"),
     (jobs.award_star, "award_star"),
+    (jobs.amount_by_year_institution, "amount_by_year_institution"),
+    (jobs.top_institutions_by_year, "top_institutions_by_year"),
+    (jobs.year_over_year_amount, "year_over_year_amount"),
+    (jobs.cumulative_amount_by_institution, "cumulative_amount_by_institution"),
+    (jobs.awards_by_bimester, "awards_by_bimester"),
+    (jobs.monthly_release_totals, "monthly_release_totals"),
+    (jobs.release_gap_days, "release_gap_days"),
+    (jobs.date_bounds_awards, "date_bounds_awards"),
+    (jobs.date_spine_awards, "date_spine_awards"),
+    (jobs.first_release_cohorts, "first_release_cohorts"),
+    (jobs.calendar_for_update_days, "calendar_for_update_days"),
+    (jobs.amount_percentiles_by_programme, "amount_percentiles_by_programme"),
+    (jobs.award_amount_conflicts, "award_amount_conflicts"),
+    (jobs.holder_award_counts, "holder_award_counts"),
+    (jobs.holder_spelling_variants, "holder_spelling_variants"),
+    (jobs.holders_across_institutions, "holders_across_institutions"),
+    (jobs.holders_per_programme, "holders_per_programme"),
+    (jobs.institution_canonical_names, "institution_canonical_names"),
+    (jobs.title_case_names, "title_case_names"),
+    (jobs.duplicate_source_rows, "duplicate_source_rows"),
+    (jobs.column_null_profile, "column_null_profile"),
+    (jobs.star_integrity_report, "star_integrity_report"),
 ]
 
 
