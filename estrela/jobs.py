@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estrela.operators.dates import date_spine
-from estrela.plans import models, reports, warehouse
+from estrela.plans import models, reports, updates, warehouse
 from estrela.session import read_table
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
 
@@ -194,3 +194,46 @@ def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         models.fact_awards(silver), models.dim_holders(silver), models.dim_institutions(silver),
         models.dim_calendar(silver),
     )
+
+
+# Update feed ------------------------------------------------------------------------------------
+
+def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "award_updates")
+
+
+def dedup_update_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.dedup_deliveries(_updates(spark, tables_dir))
+
+
+def quarantine_bad_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid updates, also written to the quarantine table."""
+    return _publish(spark, updates.quarantine(_updates(spark, tables_dir)), updates.OPS_LAYER,
+                    updates.QUARANTINE_TABLE)
+
+
+def conform_lenient_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.conform_lenient(_updates(spark, tables_dir))
+
+
+def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.late_updates(_updates(spark, tables_dir))
+
+
+def upsert_silver_from_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver from the landed awards, then merge the update feed into it."""
+    silver_awards(spark, tables_dir)
+    updates.reset_ledger(spark)
+    updates.merge_into_silver(spark, _updates(spark, tables_dir))
+    return spark.table(".".join(warehouse.SILVER))
+
+
+def holders_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holder dimension rebuilt on the merged silver table and published as gold."""
+    merged = upsert_silver_from_updates(spark, tables_dir)
+    return _publish(spark, models.dim_holders(merged), *warehouse.GOLD_HOLDERS)
+
+
+def institution_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    institutions = models.dim_institutions(_silver(spark, tables_dir))
+    return updates.institution_history(institutions, _updates(spark, tables_dir))

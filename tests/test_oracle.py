@@ -38,6 +38,13 @@ CASES = [
     (jobs.duplicate_source_rows, "duplicate_source_rows"),
     (jobs.column_null_profile, "column_null_profile"),
     (jobs.star_integrity_report, "star_integrity_report"),
+    (jobs.dedup_update_deliveries, "dedup_update_deliveries"),
+    (jobs.quarantine_bad_updates, "quarantine_bad_updates"),
+    (jobs.conform_lenient_updates, "conform_lenient_updates"),
+    (jobs.upsert_silver_from_updates, "upsert_silver_from_updates"),
+    (jobs.holders_after_updates, "holders_after_updates"),
+    (jobs.late_update_report, "late_update_report"),
+    (jobs.institution_history_scd2, "institution_history_scd2"),
 ]
 
 
