@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estrela.operators.dates import date_spine
 from estrela.plans import models, reports, updates, warehouse
+from estrela.sources import files, portal
 from estrela.session import read_table
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
 
@@ -237,3 +238,95 @@ def holders_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def institution_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     institutions = models.dim_institutions(_silver(spark, tables_dir))
     return updates.institution_history(institutions, _updates(spark, tables_dir))
+
+
+# Portal catalogue and record pages --------------------------------------------------------------
+
+def _packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "portal_packages")
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "datastore_pages")
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def _slugged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.slug_resources(portal.resource_catalog(_packages(spark, tables_dir)))
+
+
+def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.route_resources(_slugged(spark, tables_dir), _pages(spark, tables_dir))
+
+
+CATALOG_COLUMNS = ["package_id", "position", "resource_id", "name", "url", "format", "encoding", "datastore_active"]
+
+
+def resource_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources of the successful package responses; failed responses go to an error table."""
+    packages = _packages(spark, tables_dir)
+    ensure_layers(spark, [updates.OPS_LAYER])
+    refresh_table(portal.failed_packages(packages), updates.OPS_LAYER, "portal_package_errors")
+    return portal.resource_catalog(packages).select(*CATALOG_COLUMNS)
+
+
+def slug_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _slugged(spark, tables_dir).select("package_id", "position", "resource_id", "slug")
+
+
+def resolve_slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.resolve_slug_collisions(_slugged(spark, tables_dir))
+
+
+def route_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _routed(spark, tables_dir).select("package_id", "position", "resource_id", "slug", "records", "route")
+
+
+def paged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of datastore-routed resources, landed once as a table and read back from it."""
+    records = portal.datastore_records(_routed(spark, tables_dir), _pages(spark, tables_dir))
+    return _publish(spark, records, "bronze", "datastore_records")
+
+
+def records_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = portal.datastore_records(_routed(spark, tables_dir), _pages(spark, tables_dir))
+    return portal.records_to_text(records)
+
+
+def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.page_integrity(_pages(spark, tables_dir))
+
+
+# Downloaded files -------------------------------------------------------------------------------
+
+def classify_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.classify_payloads(_files(spark, tables_dir))
+
+
+def decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.decode_text(_files(spark, tables_dir))
+
+
+def detect_delimiters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.detect_delimiters(files.decode_text(_files(spark, tables_dir)))
+
+
+def read_csv_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.read_csv_text(files.decode_text(_files(spark, tables_dir)))
+
+
+def csv_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.csv_bad_lines(files.decode_text(_files(spark, tables_dir)))
+
+
+def read_json_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.read_json_text(_files(spark, tables_dir))
+
+
+def quarantine_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads that cannot land, also written to an error table."""
+    return _publish(spark, files.quarantine_bad_files(_files(spark, tables_dir)), updates.OPS_LAYER,
+                    "landed_file_errors")

@@ -45,6 +45,12 @@ CASES = [
     (jobs.holders_after_updates, "holders_after_updates"),
     (jobs.late_update_report, "late_update_report"),
     (jobs.institution_history_scd2, "institution_history_scd2"),
+    (jobs.classify_payloads, "classify_payloads"),
+    (jobs.resource_catalog, "resource_catalog"),
+    (jobs.slug_resources, "slug_resources"),
+    (jobs.resolve_slug_collisions, "resolve_slug_collisions"),
+    (jobs.route_resources, "route_resources"),
+    (jobs.page_integrity_check, "page_integrity_check"),
 ]
 
 
