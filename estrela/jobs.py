@@ -8,11 +8,14 @@ write them to the session catalogue first and return the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
 from estrela.plans import models, reports, updates, warehouse
 from estrela.sources import files, portal
-from estrela.session import read_table
+from estrela.session import read_table, storage_root
+from estrela.sinks import csv_text
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
 
 
@@ -330,3 +333,36 @@ def quarantine_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloads that cannot land, also written to an error table."""
     return _publish(spark, files.quarantine_bad_files(_files(spark, tables_dir)), updates.OPS_LAYER,
                     "landed_file_errors")
+
+
+# Landing, profiling and sketches ----------------------------------------------------------------
+
+AWARDS_SLUG = "bolsas-de-cotas-concedidas"
+
+
+def _landing_root(spark: SparkSession) -> str:
+    return f"{storage_root(spark)}/estrela/landed"
+
+
+def write_csv_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed award table written as the UTF-8 CSV of its slug; one row with the rows written."""
+    rows = csv_text.write_csv_text(_awards(spark, tables_dir), _landing_root(spark), AWARDS_SLUG)
+    return spark.createDataFrame([(AWARDS_SLUG, rows)], "slug string, rows bigint")
+
+
+def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.infer_column_types(_awards(spark, tables_dir), models.AWARD_TEXT_COLUMNS)
+
+
+def heavy_hitter_award_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(_awards(spark, tables_dir), "idbolsa")
+
+
+def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest download of each file-routed resource, its bytes stored under the resource's slug."""
+    chosen = files.latest_downloads(_routed(spark, tables_dir).where(F.col("route") == "file"),
+                                    _files(spark, tables_dir))
+    stored = chosen.where(F.col("file_id").isNotNull()).select("slug", "resource_id", "file_id", "content")
+    stored.write.mode("overwrite").partitionBy("slug").parquet(f"{_landing_root(spark)}/files")
+    return chosen.select("resource_id", "slug", "file_id", "http_status", "content_type",
+                         F.length("content").cast("bigint").alias("bytes"))

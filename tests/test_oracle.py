@@ -51,6 +51,9 @@ CASES = [
     (jobs.resolve_slug_collisions, "resolve_slug_collisions"),
     (jobs.route_resources, "route_resources"),
     (jobs.page_integrity_check, "page_integrity_check"),
+    (jobs.fetch_files, "fetch_files"),
+    (jobs.infer_column_types, "infer_column_types"),
+    (jobs.write_csv_text, "write_csv_text"),
 ]
 
 
