@@ -366,3 +366,7 @@ def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored.write.mode("overwrite").partitionBy("slug").parquet(f"{_landing_root(spark)}/files")
     return chosen.select("resource_id", "slug", "file_id", "http_status", "content_type",
                          F.length("content").cast("bigint").alias("bytes"))
+
+
+def holder_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holder_identity_clusters(_silver(spark, tables_dir))

@@ -350,3 +350,18 @@ def star_integrity_report(fact: DataFrame, holders: DataFrame, institutions: Dat
         F.count_if(F.col("id_bolsa").isNull()).alias("null_award_ids"),
         F.count_if(F.col("data_disponibilizacao").isNull()).alias("null_dates"),
     )
+
+
+# Holder identity ---------------------------------------------------------------------------------
+
+def holder_identity_clusters(silver: DataFrame) -> DataFrame:
+    """Award ids grouped into components linked by shared folded holder names.
+
+    Each id's cluster is the least id (code-point order) of its component; an id with no shared
+    name is its own cluster.
+    """
+    from estrela.operators.components import connected_components
+
+    ids = silver.where(F.col("id_bolsa").isNotNull()).select(F.col("id_bolsa").alias("node"))
+    edges = silver.select(F.col("id_bolsa").alias("node"), fold_name("bolsista").alias("via"))
+    return connected_components(ids, edges).select(F.col("node").alias("id_bolsa"), "cluster")
