@@ -14,6 +14,7 @@ from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
 from estrela.plans import models, reports, updates, warehouse
 from estrela.sources import files, portal
+from estrela.streaming import feeds
 from estrela.session import read_table, storage_root
 from estrela.sinks import csv_text
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
@@ -370,3 +371,25 @@ def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holder_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.holder_identity_clusters(_silver(spark, tables_dir))
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+def _schema_of(spark: SparkSession, tables_dir: str, name: str):
+    return read_table(spark, tables_dir, name).schema
+
+
+def daily_update_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.daily_update_counts_stream(spark, tables_dir, "award_updates.parquet",
+                                            _schema_of(spark, tables_dir, "award_updates"))
+
+
+def stream_updates_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_updates_to_silver(spark, tables_dir, "award_updates.parquet",
+                                          _schema_of(spark, tables_dir, "award_updates"),
+                                          _silver(spark, tables_dir))
+
+
+def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_page_ingest(spark, tables_dir, "datastore_pages.parquet",
+                                    _schema_of(spark, tables_dir, "datastore_pages"))

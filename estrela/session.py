@@ -15,13 +15,21 @@ def storage_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the warehouse is used. Stream checkpoints live
+    directly under this base, so they are found again by a later session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or f"{storage_root(spark)}/_checkpoints").rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse folder only when none is configured."""
+    """Folder used by ``DataFrame.checkpoint``; set from ``checkpoint_base`` only when none is set."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    chosen = (configured or f"{storage_root(spark)}/_checkpoints").rstrip("/")
-    sc.setCheckpointDir(chosen)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_base(spark))
     return sc.getCheckpointDir().rstrip("/")
