@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
-from estrela.plans import models, reports, updates, warehouse
+from estrela.plans import extraction, models, reports, updates, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
 from estrela.session import read_table, storage_root
@@ -393,3 +393,34 @@ def stream_updates_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.stream_page_ingest(spark, tables_dir, "datastore_pages.parquet",
                                     _schema_of(spark, tables_dir, "datastore_pages"))
+
+
+# Extraction runs --------------------------------------------------------------------------------
+
+def resume_paged_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land datastore records page batch by page batch, resuming after the last landed batch."""
+    home = extraction.extract_home(spark, "paged", tables_dir.rstrip("/"))
+    log = extraction.land_pages(_routed(spark, tables_dir), _pages(spark, tables_dir), home)
+    return extraction.landed_records(log)
+
+
+def extract_portal_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every winning portal resource as the CSV of its slug; failures go to an error table."""
+    return extraction.extract_portal_resources(
+        _packages(spark, tables_dir), _pages(spark, tables_dir), _files(spark, tables_dir),
+        f"{_landing_root(spark)}/resources", errors_table=(updates.OPS_LAYER, "extraction_errors"),
+    )
+
+
+def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: extract all portal resources, then rebuild bronze, raw, silver and gold.
+
+    Rows landed per slug and rows written per warehouse table, as (step, name, rows).
+    """
+    extracted = extract_portal_resources(spark, tables_dir).select(
+        F.lit("extract").alias("step"), F.col("slug").alias("name"), "rows"
+    )
+    built = build_warehouse(spark, tables_dir).select(
+        F.lit("warehouse").alias("step"), F.concat_ws(".", "layer", "table_name").alias("name"), "rows"
+    )
+    return extracted.unionByName(built)
