@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
-from estrela.plans import extraction, models, reports, updates, warehouse
+from estrela.plans import anomalies, extraction, matching, models, reports, updates, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
 from estrela.session import read_table, storage_root
@@ -424,3 +424,17 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("warehouse").alias("step"), F.concat_ws(".", "layer", "table_name").alias("name"), "rows"
     )
     return extracted.unionByName(built)
+
+
+# Learned models ---------------------------------------------------------------------------------
+
+def amount_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust amount profiles per programme and institution, and each award row's unusualness."""
+    silver = _silver(spark, tables_dir)
+    return anomalies.score_amounts(silver, anomalies.fit_amount_profile(silver))
+
+
+def holder_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holder spelling of an award id scored against the id's canonical spelling."""
+    landed = _awards(spark, tables_dir)
+    return matching.score_spellings(landed, matching.fit_match_model(landed))
