@@ -1,7 +1,7 @@
 """Text helpers that stay inside the JVM (no Python UDFs).
 
 - ``title_case``: a word starts after any character that is not a letter or digit, so ``PUC-MG`` becomes
-  ``Puc-Mg``. Spark's ``initcap`` only splits on spaces and would give ``Puc-mg``.
+  ``Puc-Mg``. Spark's ``initcap`` alone only splits on spaces and would give ``Puc-mg``.
 - ``slugify``: file-safe resource names.
 - ``fold_name``: the comparison form of a person's name (spacing, accents and case folded).
 """
@@ -14,9 +14,10 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A maximal run of Unicode letters and digits, or a maximal run of anything else.
-WORD_OR_GAP = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"
-WORD_START = r"^[\p{L}\p{Nd}]"
+# A character that is not a letter or digit, directly followed by one: a word starts after it.
+WORD_START_AFTER = r"([^\p{L}\p{Nd}])(?=[\p{L}\p{Nd}])"
+# Marks an inserted word break; removed again after ``initcap``.
+BREAK_MARK = "\u0000 "
 
 # Fallback slug when nothing usable is left of a resource's name and id.
 DEFAULT_SLUG = "recurso"
@@ -26,20 +27,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@lru_cache(maxsize=1)
+def _titlecase_letters() -> tuple[str, str]:
+    """Title-case letters (such as U+01C5) and their single-character upper-case forms."""
+    source, target = [], []
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        if unicodedata.category(ch) == "Lt" and len(ch.upper()) == 1:
+            source.append(ch)
+            target.append(ch.upper())
+    return "".join(source), "".join(target)
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case the first character of each letter-digit run and lower-case the rest of it.
 
-    Characters outside letter-digit runs are returned unchanged. Null stays null.
+    Characters outside letter-digit runs are returned unchanged. Null stays null. A word break (a
+    space after a mark character) is inserted wherever a run starts after another character, so
+    Spark's ``initcap``, which starts words after spaces only, starts them after any such character;
+    the inserted breaks are then removed. Everything stays in generated code.
     """
-    tokens = F.regexp_extract_all(_col(c), F.lit(WORD_OR_GAP), 0)
-    titled = F.transform(
-        tokens,
-        lambda t: F.when(
-            t.rlike(WORD_START),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
-        ).otherwise(t),
-    )
-    return F.array_join(titled, "")
+    marked = F.regexp_replace(_col(c), WORD_START_AFTER, "$1" + BREAK_MARK)
+    titled = F.replace(F.initcap(marked), F.lit(BREAK_MARK), F.lit(""))
+    source, target = _titlecase_letters()
+    return F.translate(titled, source, target)
 
 
 def slugify(c: Column | str, default: str = DEFAULT_SLUG) -> Column:

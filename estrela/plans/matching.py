@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -149,9 +148,29 @@ def fit_match_model(landed: DataFrame) -> MatchModel:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
     ])
     model = pipeline.fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    auc = evaluator.evaluate(model.transform(test)) if test.limit(1).count() else float("nan")
-    return MatchModel(model, auc)
+    return MatchModel(model, area_under_roc(model.transform(test)))
+
+
+def area_under_roc(scored: DataFrame, bins: int = 10_000) -> float:
+    """Area under the ROC curve from a histogram of match probabilities per label.
+
+    The histogram has at most ``bins`` rows per label, so only it reaches the driver; ties within a
+    bin count one half, as in the rank (Mann-Whitney) form.
+    """
+    p = vector_to_array(F.col("probability"))[1]
+    binned = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    hist = scored.groupBy(binned.alias("bin")).agg(
+        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
+    ).collect()
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if total_pos == 0 or total_neg == 0:
+        return float("nan")
+    wins, negatives_below = 0.0, 0
+    for r in sorted(hist, key=lambda r: r.bin):
+        wins += r.pos * (negatives_below + 0.5 * r.neg)
+        negatives_below += r.neg
+    return wins / (total_pos * total_neg)
 
 
 def score_spellings(landed: DataFrame, fitted: MatchModel) -> DataFrame:

@@ -76,7 +76,9 @@ def dim_holders(silver: DataFrame, collation: str = NAME_COLLATION) -> DataFrame
     """
     named = silver.where(
         F.col("id_bolsa").isNotNull() & F.col("bolsista").isNotNull() & (F.col("bolsista") != "")
-    ).select("id_bolsa", "bolsista")
+    ).select("id_bolsa", "bolsista").distinct()
+    # Distinct pairs first (a cheap binary hash aggregate, partial on the map side), so the collated
+    # sort only sees each spelling once per award id.
     order = [collated("bolsista", collation).asc(), F.col("bolsista").asc()]
     return keep_first(named, ["id_bolsa"], order)
 

@@ -8,6 +8,8 @@ leaves that table and all later ones with their previous contents.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estrela.plans import models
@@ -54,8 +56,9 @@ def build_warehouse(spark: SparkSession, landed: DataFrame, root: str | None = N
     """Rebuild bronze, raw, silver and gold from the landed award text; returns rows per table."""
     ensure_layers(spark)
     written = [refresh_table(models.load_bronze(landed), *BRONZE, root)]
+    started = time.perf_counter()
     raw = publish_raw_view(spark)
-    written.append(Written(RAW[0], RAW[1], raw.count(), ""))
+    written.append(Written(RAW[0], RAW[1], raw.count(), "", time.perf_counter() - started))
     written.append(refresh_table(models.silver_awards(raw), *SILVER, root))
     silver = spark.table(".".join(SILVER))
     written.extend(refresh_gold(spark, silver, root))

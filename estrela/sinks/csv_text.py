@@ -7,7 +7,7 @@ and every part file starts with the header line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -31,13 +31,13 @@ def csv_path(root: str, slug: str) -> str:
 
 
 def write_csv_text(df: DataFrame, root: str, slug: str) -> int:
-    """Write ``df`` (all columns as text) as the CSV folder of ``slug`` under ``root``; returns rows."""
-    observation = Observation(f"csv_rows_{slug}")
+    """Write ``df`` (all columns as text) as the CSV folder of ``slug`` under ``root``; returns rows.
+
+    The row count is taken from ``df`` itself (cheap when it is a Parquet scan or checkpointed).
+    """
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    text.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **CSV_OPTIONS
-    ).csv(csv_path(root, slug))
-    return int(observation.get["rows"])
+    text.write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path(root, slug))
+    return df.count()
 
 
 def read_csv_back(spark, root: str, slug: str) -> DataFrame:

@@ -8,11 +8,11 @@ catalogue operation and lets a new session re-register outputs written by an ear
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from estrela.session import storage_root
 
@@ -27,6 +27,7 @@ class Written:
     table_name: str
     rows: int
     path: str
+    seconds: float = 0.0
 
 
 def qualified(layer: str, table: str) -> str:
@@ -67,16 +68,16 @@ def refresh_table(
 ) -> Written:
     """Write ``df`` as a new version of ``layer.table`` and swap it in; returns the rows written."""
     spark = df.sparkSession
+    started = time.perf_counter()
     base = (root or storage_root(spark)).rstrip("/")
     version = uuid.uuid4().hex
     path = f"{base}/estrela/{layer}/{table}/v_{version}"
-    observation = Observation(f"rows_{layer}_{table}_{version[:8]}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = int(observation.get["rows"])
+    # Row counts come from the Parquet footers of the new version; no data is read again.
+    rows = spark.read.schema(df.schema).parquet(path).count()
     staging = f"{table}__staging_{version[:8]}"
     ddl_schema = df.schema.toDDL()
     partition_clause = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -87,7 +88,7 @@ def refresh_table(
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified(layer, staging)}")
     _swap_in(spark, layer, table, staging)
-    return Written(layer, table, rows, path)
+    return Written(layer, table, rows, path, time.perf_counter() - started)
 
 
 def register_external(spark: SparkSession, layer: str, table: str, path: str) -> None:
