@@ -6,8 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from the folder ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` from the folder ``tables_dir``, spread over the cluster."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    A table stored as one Parquet row group is read by a single task, and every step after it would
+    run on one core. Such an input is redistributed round-robin; an input that already has as many
+    partitions as the cluster has cores (any large table) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def storage_root(spark: SparkSession) -> str:
