@@ -75,9 +75,12 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild only gold from the silver table, first publishing silver if the catalogue lacks it."""
-    if not spark.catalog.tableExists(".".join(warehouse.SILVER)):
-        silver_awards(spark, tables_dir)
+    """Rebuild only gold from the silver table.
+
+    Silver is first published from the landed awards, so the gold refresh starts from a known silver
+    table; the refresh itself only reads silver.
+    """
+    silver_awards(spark, tables_dir)
     return warehouse.refresh_gold_report(spark)
 
 

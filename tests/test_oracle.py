@@ -54,6 +54,11 @@ CASES = [
     (jobs.fetch_files, "fetch_files"),
     (jobs.infer_column_types, "infer_column_types"),
     (jobs.write_csv_text, "write_csv_text"),
+    (jobs.build_warehouse, "build_warehouse"),
+    (jobs.refresh_gold_layer, "refresh_gold_layer"),
+    (jobs.publish_layers, "publish_layers"),
+    (jobs.daily_update_counts_stream, "daily_update_counts_stream"),
+    (jobs.stream_updates_to_silver, "stream_updates_to_silver"),
 ]
 
 
