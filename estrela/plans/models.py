@@ -14,6 +14,7 @@ from estrela.functions.casts import Field, conform, lenient_cast
 from estrela.functions.text import title_case
 from estrela.operators.dates import date_spine
 from estrela.operators.dedup import NAME_COLLATION, binary_tiebreak, collated, keep_first
+from estrela.operators.joins import skew_safe_left_join
 
 # The landed award columns, in landed order.
 AWARD_TEXT_COLUMNS = [
@@ -114,15 +115,16 @@ def dim_calendar(silver: DataFrame, date_col: str = "data_disponibilizacao") ->
 def award_star(silver: DataFrame) -> DataFrame:
     """The fact joined to its three dimensions, one row per fact row.
 
-    Institutions and holders are equi-joins on their unique keys; Spark shuffles both sides, and
-    adaptive skew handling splits the partition of a hot award id. The calendar attributes are a pure
-    function of the date, and the dense calendar covers every fact date, so they are computed on the
-    fact rows instead of joined: the result is the same without a join.
+    Institutions and holders are joined on their unique keys with ``skew_safe_left_join``: null keys
+    pass through and a hot award id joins a broadcast of its one dimension row, so no task receives
+    a hot key's rows. The calendar attributes are a pure function of the date, and the dense
+    calendar covers every fact date, so they are computed on the fact rows instead of joined: the
+    result is the same without a join.
     """
     fact = fact_awards(silver)
     institutions = dim_institutions(silver)
     holders = dim_holders(silver)
-    star = fact.join(institutions, "id", "left").join(holders, "id_bolsa", "left")
+    star = skew_safe_left_join(skew_safe_left_join(fact, institutions, "id"), holders, "id_bolsa")
     day = F.col("data_disponibilizacao")
     return star.select(
         "id", "ano", "id_bolsa", "valortotalprevisto", "data_disponibilizacao",
@@ -140,4 +142,4 @@ def fact_with_institution(silver: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     """
     institutions = dim_institutions(silver).select("id", "sigla_instituicao")
     rows = silver.select(*FACT_COLUMNS, *[F.col(c).alias(f"raw_{c}") for c in extra])
-    return rows.join(institutions, "id", "left")
+    return skew_safe_left_join(rows, institutions, "id")

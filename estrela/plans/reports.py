@@ -15,6 +15,7 @@ from estrela.functions.calendar_labels import bimester_label, calendar_attribute
 from estrela.functions.text import fold_name, title_case
 from estrela.operators.dates import date_bounds, date_spine, month_spine
 from estrela.operators.dedup import keep_first
+from estrela.operators.joins import skew_safe_left_join
 from estrela.plans import models
 
 AMOUNT = "valortotalprevisto"
@@ -336,10 +337,8 @@ def star_integrity_report(fact: DataFrame, holders: DataFrame, institutions: Dat
     h = holders.select("id_bolsa", F.lit(True).alias("_has_holder"))
     i = institutions.select("id", F.lit(True).alias("_has_institution"))
     c = calendar.select(F.col("data").alias("data_disponibilizacao"), F.lit(True).alias("_has_day"))
-    joined = (
-        fact.join(i, "id", "left")
-        .join(h, "id_bolsa", "left")
-        .join(c, "data_disponibilizacao", "left")
+    joined = skew_safe_left_join(
+        skew_safe_left_join(skew_safe_left_join(fact, i, "id"), h, "id_bolsa"), c, "data_disponibilizacao"
     )
     return joined.agg(
         F.count(F.lit(1)).alias("fact_rows"),
