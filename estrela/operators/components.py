@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.operators.joins import hot_keys, skew_safe_join
 from estrela.session import checkpoint_root
 
 
@@ -34,14 +35,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     labels = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct().select(
         "n", F.col("n").alias("label")
     ).checkpoint()
+    # Nodes with very many values, and values shared by very many nodes, do not change between rounds.
+    hot_nodes = hot_keys(links, "n")
+    hot_values = hot_keys(links, "v")
     for _ in range(max_rounds):
-        by_value = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        offered = links.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("offer"))
+        by_value = skew_safe_join(links, labels, "n", "inner", hot=hot_nodes).groupBy("v").agg(
+            F.min("label").alias("vl")
+        )
+        offered = skew_safe_join(links, by_value, "v", "inner", hot=hot_values).groupBy("n").agg(
+            F.min("vl").alias("offer")
+        )
         moved = labels.join(offered, "n", "left").select(
             "n", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        # A large component gives many nodes the same label: that label is a hot key here.
         parent = moved.select(F.col("n").alias("label"), F.col("label").alias("parent_label"))
-        jumped = moved.join(parent, "label", "left").select(
+        jumped = skew_safe_join(moved, parent, "label", "left").select(
             "n", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "before"), "n").where(

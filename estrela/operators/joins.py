@@ -1,14 +1,18 @@
-"""Left joins of a large table to a dimension (one row per key) that stay balanced under skew.
+"""Joins of a large table to a keyed table (at most one row per key) that stay balanced under skew.
 
 A plain shuffle join sends every row of one key to one task. When a key holds a large share of the
-rows (a placeholder award id), or many rows have a null key, that task gets all of them. This join
-splits the large side three ways:
+rows (a placeholder award id), or many rows have a null key, that task gets all of them. These joins
+split the large side three ways:
 
-- rows with a null key never match, so they pass through with null dimension columns, unshuffled;
+- rows with a null key never match: a left or anti join passes them through unshuffled, an inner or
+  semi join drops them;
 - hot keys, found by a frequent-items pass over the key column (at most ``1 / support``
-  candidates), join a broadcast of just their dimension rows, which is at most that many rows
-  because the dimension has one row per key;
+  candidates), join a broadcast of just their keyed rows, which is at most that many rows because
+  the keyed side has one row per key;
 - all other rows take the ordinary shuffle join, where no key holds more than ``support`` of the rows.
+
+``joined_small`` is for the other common case, a side that is small because it is metadata: it is
+broadcast only after its row count is checked, and shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest row count a side may have to be broadcast by ``joined_small``.
+BROADCAST_ROWS = 1_000_000
+
 
 def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     """Non-null values of ``key`` that may hold at least ``support`` of the rows (bounded list)."""
@@ -23,19 +30,42 @@ def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     return [v for v in (found[0] or []) if v is not None]
 
 
-def skew_safe_left_join(big: DataFrame, dim: DataFrame, key: str, support: float = 0.01) -> DataFrame:
-    """``big LEFT JOIN dim USING (key)`` for a ``dim`` with at most one row per key."""
-    extra = [f for f in dim.schema.fields if f.name != key]
-    keyed = big.where(F.col(key).isNotNull())
-    unmatched = big.where(F.col(key).isNull()).select(
-        *big.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    hot = hot_keys(keyed, key, support)
+def skew_safe_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left", support: float = 0.01,
+                   hot: list | None = None) -> DataFrame:
+    """``big JOIN keyed USING (key)`` for a ``keyed`` side with at most one row per key.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``hot`` may pass hot keys found earlier
+    (for example once before an iterative loop).
+    """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    extra = [f for f in keyed.schema.fields if f.name != key] if how in ("left", "inner") else []
+    out_cols = [*big.columns, *[f.name for f in extra if f.name not in big.columns]]
+    present = big.where(F.col(key).isNotNull())
+    if hot is None:
+        hot = hot_keys(present, key, support)
     if hot:
         is_hot = F.col(key).isin(*hot)
-        cold = keyed.where(~is_hot).join(dim.where(~is_hot), key, "left")
-        warm = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, "left")
-        joined = cold.unionByName(warm)
+        cold = present.where(~is_hot).join(keyed.where(~is_hot), key, how)
+        warm = present.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
+        joined = cold.select(*out_cols).unionByName(warm.select(*out_cols))
     else:
-        joined = keyed.join(dim, key, "left")
-    return joined.select(*big.columns, *[f.name for f in extra]).unionByName(unmatched)
+        joined = present.join(keyed, key, how).select(*out_cols)
+    if how in ("left", "left_anti"):
+        missing = big.where(F.col(key).isNull()).select(
+            *big.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra if f.name not in big.columns]
+        )
+        joined = joined.unionByName(missing)
+    return joined
+
+
+def skew_safe_left_join(big: DataFrame, keyed: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+    """``big LEFT JOIN keyed USING (key)`` for a ``keyed`` side with at most one row per key."""
+    return skew_safe_join(big, keyed, key, "left", support)
+
+
+def joined_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join to a side expected to be small: broadcast it when it has at most ``max_rows`` rows."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estrela.functions.casts import cast_problem, failing_columns, lenient_cast
 from estrela.functions.text import title_case
 from estrela.operators.dedup import keep_first
+from estrela.operators.joins import skew_safe_join
 from estrela.plans import models
 from estrela.sinks.tables import ensure_layers, refresh_table
 
@@ -70,8 +71,12 @@ def latest_valid(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(silver: DataFrame, latest: DataFrame) -> DataFrame:
-    """Silver with every row of an updated id replaced by that id's one latest update row."""
-    kept = silver.join(latest.select("id"), "id", "left_anti")
+    """Silver with every row of an updated id replaced by that id's one latest update row.
+
+    Rows with a null id are never replaced; a source row id repeated on very many rows is handled by
+    the skew-safe anti join.
+    """
+    kept = skew_safe_join(silver, latest.select("id"), "id", "left_anti")
     return kept.unionByName(latest.select(*models.SILVER_COLUMNS))
 
 
