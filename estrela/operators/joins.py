@@ -2,14 +2,17 @@
 
 A plain shuffle join sends every row of one key to one task. When a key holds a large share of the
 rows (a placeholder award id), or many rows have a null key, that task gets all of them. These joins
-split the large side three ways:
+salt such rows instead:
 
-- rows with a null key never match: a left or anti join passes them through unshuffled, an inner or
-  semi join drops them;
-- hot keys, found by a frequent-items pass over the key column (at most ``1 / support``
-  candidates), join a broadcast of just their keyed rows, which is at most that many rows because
-  the keyed side has one row per key;
-- all other rows take the ordinary shuffle join, where no key holds more than ``support`` of the rows.
+- hot keys are found by a frequent-items pass over the key column (at most ``1 / support``
+  candidates, so the list is bounded);
+- rows of a hot key, and rows with a null key, get a salt spread over ``salts`` values; all other
+  rows get salt 0;
+- the keyed side is replicated once per salt for the hot keys only (at most ``salts / support``
+  extra rows, since it has one row per key), and both sides join on (key, salt).
+
+A hot key's rows are thereby spread over ``salts`` tasks, and null keys (which never match) are
+spread too. The result is the plain join's.
 
 ``joined_small`` is for the other common case, a side that is small because it is metadata: it is
 broadcast only after its row count is checked, and shuffled otherwise.
@@ -22,41 +25,36 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast by ``joined_small``.
 BROADCAST_ROWS = 1_000_000
+SALT = "__salt"
 
 
 def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     """Non-null values of ``key`` that may hold at least ``support`` of the rows (bounded list)."""
-    found = df.select(key).stat.freqItems([key], support).first()
+    found = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support).first()
     return [v for v in (found[0] or []) if v is not None]
 
 
 def skew_safe_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left", support: float = 0.01,
-                   hot: list | None = None) -> DataFrame:
+                   hot: list | None = None, salts: int | None = None) -> DataFrame:
     """``big JOIN keyed USING (key)`` for a ``keyed`` side with at most one row per key.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``hot`` may pass hot keys found earlier
-    (for example once before an iterative loop).
+    (for example once before an iterative loop). ``salts`` defaults to the session's parallelism.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    extra = [f for f in keyed.schema.fields if f.name != key] if how in ("left", "inner") else []
-    out_cols = [*big.columns, *[f.name for f in extra if f.name not in big.columns]]
-    present = big.where(F.col(key).isNotNull())
     if hot is None:
-        hot = hot_keys(present, key, support)
-    if hot:
-        is_hot = F.col(key).isin(*hot)
-        cold = present.where(~is_hot).join(keyed.where(~is_hot), key, how)
-        warm = present.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
-        joined = cold.select(*out_cols).unionByName(warm.select(*out_cols))
-    else:
-        joined = present.join(keyed, key, how).select(*out_cols)
-    if how in ("left", "left_anti"):
-        missing = big.where(F.col(key).isNull()).select(
-            *big.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra if f.name not in big.columns]
-        )
-        joined = joined.unionByName(missing)
-    return joined
+        hot = hot_keys(big, key, support)
+    n = max(2, salts or big.sparkSession.sparkContext.defaultParallelism)
+    k = F.col(key)
+    is_hot = k.isin(*hot) if hot else F.lit(False)
+    # Position-based salt: rows that are exact copies still land on different salts.
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(n))
+    salted_big = big.withColumn(SALT, F.when(is_hot | k.isNull(), spread).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
+    salted_keyed = keyed.withColumn(SALT, F.explode(copies))
+    extra = [c for c in keyed.columns if c != key and c not in big.columns] if how in ("left", "inner") else []
+    return salted_big.join(salted_keyed, [key, SALT], how).select(*big.columns, *extra)
 
 
 def skew_safe_left_join(big: DataFrame, keyed: DataFrame, key: str, support: float = 0.01) -> DataFrame:
