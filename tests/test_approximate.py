@@ -9,7 +9,7 @@ from estrela import jobs
 from estrela.plans import models
 
 
-@pytest.fixture(params=["sf0.001", "sf0.01"])
+@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
 def tables(request, data_root):
     return f"{data_root}/{request.param}"
 

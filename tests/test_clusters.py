@@ -40,7 +40,7 @@ def union_find_clusters(pairs, nodes):
     return {n: find(n) for n in nodes}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_clusters_match_union_find(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     silver = models.silver_awards(spark.read.parquet(f"{tables}/award_bronze.parquet"))

@@ -1,5 +1,7 @@
 """Each query against its reference SQL, at two data volumes."""
 
+import os
+
 import pytest
 
 from estrela import jobs
@@ -62,8 +64,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, data_root, scale, job, sql_name):
     tables = f"{data_root}/{scale}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no tables at {tables}")
     assert_same(job(spark, tables), duck(tables), sql.load(sql_name))
