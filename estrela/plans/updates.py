@@ -160,31 +160,73 @@ def _titled() -> list[Column]:
     ]
 
 
-def institution_history(institutions: DataFrame, updates: DataFrame) -> DataFrame:
+def _id_ranges(changes: DataFrame, bucket_rows: int) -> tuple[int, int]:
+    """Start and width of equal ranges of ``from_update_id`` holding about ``bucket_rows`` changes."""
+    stats = changes.agg(
+        F.min("from_update_id").alias("lo"), F.max("from_update_id").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if stats is None or stats["lo"] is None:
+        return 0, 1
+    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    ranges = max(1, -(-n // max(1, int(bucket_rows))))
+    return lo, max(1, -(-(hi - lo + 1) // ranges))
+
+
+TRIPLE = ["sigla_instituicao", "nome_instituicao", "programa"]
+
+
+def institution_history(institutions: DataFrame, updates: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
     """Versioned history of each source row's title-cased institution and programme.
 
     Version 1 is the institution dimension row; each valid update, in ``update_id`` order, opens a
     new version only when the title-cased triple changes (nulls equal to nulls).
+
+    No window spans all of one id: events are cut into (id, update-id range) pieces of at most about
+    ``bucket_rows`` updates. Each piece compares its rows with their predecessor; its first row is
+    compared with the last row of the id's previous piece, taken from a small table with one row per
+    piece. Version numbers are a running count within the piece plus the count of earlier pieces,
+    again from that small table. A source row id carrying a large share of all updates is therefore
+    spread over many tasks.
     """
-    base = institutions.select(
-        "id", "sigla_instituicao", "nome_instituicao", "programa",
-        F.lit(None).cast("bigint").alias("from_update_id"),
-    )
+    base = institutions.select("id", *TRIPLE, F.lit(None).cast("bigint").alias("from_update_id"))
     valid = dedup_deliveries(updates).where(F.col("_id").isNotNull() & is_valid())
     changes = valid.select(F.col("_id").alias("id"), *_titled(), F.col("update_id").alias("from_update_id"))
-    events = base.unionByName(changes)
-    order = Window.partitionBy("id").orderBy(F.col("from_update_id").asc_nulls_first())
-    triple = ["sigla_instituicao", "nome_instituicao", "programa"]
-    same_as_previous = None
-    for c in triple:
-        eq = F.lag(c).over(order).eqNullSafe(F.col(c))
-        same_as_previous = eq if same_as_previous is None else same_as_previous & eq
-    first = F.row_number().over(order) == 1
-    opened = events.withColumn("_opens", first | ~same_as_previous).where(F.col("_opens"))
-    versions = Window.partitionBy("id").orderBy(F.col("from_update_id").asc_nulls_first())
-    numbered = opened.withColumn("version", F.row_number().over(versions).cast("int"))
-    last = Window.partitionBy("id")
+    lo, width = _id_ranges(changes, bucket_rows)
+    piece = F.when(F.col("from_update_id").isNull(), F.lit(-1)).otherwise(
+        F.floor((F.col("from_update_id") - F.lit(lo)) / F.lit(width))
+    ).cast("long")
+    events = base.unionByName(changes).withColumn("piece", piece)
+
+    in_piece = Window.partitionBy("id", "piece").orderBy(F.col("from_update_id").asc_nulls_first())
+    ordered = events.select(
+        "*", F.row_number().over(in_piece).alias("pos"), *[F.lag(c).over(in_piece).alias(f"prev_{c}") for c in TRIPLE]
+    )
+    # One row per (id, piece): the piece's last triple, then the previous piece's last triple.
+    last = keep_first(events, ["id", "piece"], [F.col("from_update_id").desc_nulls_last()])
+    pieces = Window.partitionBy("id").orderBy("piece")
+    edges = last.select(
+        "id", "piece", F.lag("piece").over(pieces).isNotNull().alias("has_before"),
+        *[F.lag(c).over(pieces).alias(f"edge_{c}") for c in TRIPLE],
+    )
+    joined = ordered.join(edges, ["id", "piece"])
+    first_in_piece = F.col("pos") == 1
+    has_previous = ~first_in_piece | F.col("has_before")
+    same = None
+    for c in TRIPLE:
+        previous = F.when(first_in_piece, F.col(f"edge_{c}")).otherwise(F.col(f"prev_{c}"))
+        eq = previous.eqNullSafe(F.col(c))
+        same = eq if same is None else same & eq
+    opened = joined.where(~has_previous | ~same).select("id", "piece", *TRIPLE, "from_update_id")
+
+    counts = opened.groupBy("id", "piece").agg(F.count(F.lit(1)).alias("k"))
+    before = Window.partitionBy("id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "id", "piece", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("before"),
+        F.sum("k").over(Window.partitionBy("id")).alias("total"),
+    )
+    numbered = opened.join(offsets, ["id", "piece"]).withColumn(
+        "version", (F.col("before") + F.row_number().over(in_piece)).cast("int")
+    )
     return numbered.select(
-        "id", "version", *triple, "from_update_id",
-        (F.col("version") == F.max("version").over(last)).alias("is_current"),
+        "id", "version", *TRIPLE, "from_update_id", (F.col("version") == F.col("total")).alias("is_current"),
     )

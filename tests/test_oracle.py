@@ -71,3 +71,13 @@ def test_matches_reference_sql(spark, data_root, scale, job, sql_name):
     if not os.path.isdir(tables):
         pytest.skip(f"no tables at {tables}")
     assert_same(job(spark, tables), duck(tables), sql.load(sql_name))
+
+
+def test_history_in_small_pieces_matches_reference_sql(spark, sf01):
+    """Cut the update ids into ranges of a few updates, so every id's history spans many pieces."""
+    from estrela.plans import models, updates
+
+    awards = spark.read.parquet(f"{sf01}/award_bronze.parquet")
+    feed = spark.read.parquet(f"{sf01}/award_updates.parquet")
+    got = updates.institution_history(models.dim_institutions(models.silver_awards(awards)), feed, bucket_rows=7)
+    assert_same(got, duck(sf01), sql.load("institution_history_scd2"))
