@@ -295,7 +295,7 @@ def route_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of datastore-routed resources, landed once as a table and read back from it."""
     records = portal.datastore_records(_routed(spark, tables_dir), _pages(spark, tables_dir))
-    return _publish(spark, records, "bronze", "datastore_records")
+    return _publish(spark, records, "landing", "datastore_records")
 
 
 def records_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,14 @@ def refresh_gold_report(spark: SparkSession, root: str | None = None) -> DataFra
     return spark.createDataFrame([(w.table_name, w.rows) for w in written], "table_name string, rows bigint")
 
 
+WAREHOUSE_OBJECTS = [BRONZE, RAW, SILVER, GOLD_FACT, GOLD_HOLDERS, GOLD_INSTITUTIONS, GOLD_CALENDAR]
+
+
 def published_objects(spark: SparkSession) -> DataFrame:
-    """What the layer schemas hold: layer, table_name, kind ('table' or 'view'), column_count."""
-    return catalogue_objects(spark)
+    """The warehouse's objects as the catalogue holds them: layer, table_name, kind, column_count.
+
+    Other tables that jobs keep in the same schemas are not part of the warehouse and are left out.
+    """
+    objects = catalogue_objects(spark)
+    wanted = spark.createDataFrame(WAREHOUSE_OBJECTS, "layer string, table_name string")
+    return objects.join(wanted, ["layer", "table_name"], "left_semi")
