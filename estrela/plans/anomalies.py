@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.functions.text import title_case
+from estrela.operators.joins import skew_safe_join
 
 MIN_ROWS = 30
 ACCURACY = 10_000
@@ -26,51 +27,57 @@ def _log_amount() -> Column:
 
 
 def _keyed(silver: DataFrame) -> DataFrame:
+    programme = F.coalesce(title_case("programa"), F.lit(""))
+    institution = F.coalesce(title_case("instituicaoexecutora_sigla"), F.lit(""))
     return silver.select(
         "id", "id_bolsa", "valortotalprevisto",
-        F.coalesce(title_case("programa"), F.lit("")).alias("programme_key"),
-        F.coalesce(title_case("instituicaoexecutora_sigla"), F.lit("")).alias("institution_key"),
+        programme.alias("programme_key"), institution.alias("institution_key"),
+        F.concat(programme, F.lit("\u0001"), institution).alias("group_key"),
+        F.lit("").alias("all_rows"),
     ).withColumn("x", F.when(F.col("valortotalprevisto").isNotNull(), _log_amount()))
 
 
-def _profile(rows: DataFrame, keys: list[str], level: str) -> DataFrame:
-    centre = rows.where(F.col("x").isNotNull()).groupBy(*keys).agg(
+# Profile levels, from the most specific: name and the one key column identifying a group.
+LEVELS = [("group", "group_key", "programme_institution"), ("programme", "programme_key", "programme"),
+          ("all", "all_rows", "all")]
+
+
+def _profile(rows: DataFrame, key: str, level: str) -> DataFrame:
+    """Rows, median and MAD of the log amount per value of ``key``.
+
+    The per-row deviation needs the group's median back on each row; that join is skew-safe, since
+    one programme may hold a large share of all rows (and the 'all' level is a single key).
+    """
+    amounts = rows.where(F.col("x").isNotNull())
+    centre = amounts.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, ACCURACY).alias("median")
     )
     spread = (
-        rows.where(F.col("x").isNotNull())
-        .join(centre.select(*keys, "median"), keys)
-        .groupBy(*keys)
+        skew_safe_join(amounts.select(key, "x"), centre.select(key, "median"), key, "inner")
+        .groupBy(key)
         .agg(F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, ACCURACY).alias("mad"))
     )
-    return centre.join(spread, keys).withColumn("level", F.lit(level))
+    return centre.join(spread, key).withColumn("level", F.lit(level))
 
 
 def fit_amount_profile(silver: DataFrame) -> dict[str, DataFrame]:
     """Robust amount profiles at three levels: (programme, institution), programme, and all rows."""
     rows = _keyed(silver)
-    rows_all = rows.withColumn("all_rows", F.lit(""))
-    return {
-        "group": _profile(rows, ["programme_key", "institution_key"], "programme_institution"),
-        "programme": _profile(rows, ["programme_key"], "programme"),
-        "all": _profile(rows_all, ["all_rows"], "all"),
-    }
+    return {name: _profile(rows, key, level) for name, key, level in LEVELS}
 
 
 def score_amounts(silver: DataFrame, profile: dict[str, DataFrame], min_rows: int = MIN_ROWS,
                   threshold: float = THRESHOLD) -> DataFrame:
-    """Each row with its group's typical amount, its robust z-score and whether it is unusual."""
-    rows = _keyed(silver).withColumn("all_rows", F.lit(""))
+    """Each row with its group's typical amount, its robust z-score and whether it is unusual.
 
-    def level(name: str, keys: list[str]) -> DataFrame:
+    Each level's profile has one row per group, and rows join it skew-safely on the level's key.
+    """
+    joined = _keyed(silver)
+    for name, key, _ in LEVELS:
         p = profile[name].where(F.col("n") >= (min_rows if name != "all" else 1))
-        return p.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in ("median", "mad", "level")])
-
-    joined = (
-        rows.join(level("group", ["programme_key", "institution_key"]), ["programme_key", "institution_key"], "left")
-        .join(level("programme", ["programme_key"]), ["programme_key"], "left")
-        .join(F.broadcast(level("all", ["all_rows"])), ["all_rows"], "left")
-    )
+        joined = skew_safe_join(
+            joined, p.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("median", "mad", "level")]), key, "left"
+        )
     median = F.coalesce("median_group", "median_programme", "median_all")
     mad = F.coalesce("mad_group", "mad_programme", "mad_all")
     used = F.coalesce("level_group", "level_programme", "level_all")
