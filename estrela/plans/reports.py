@@ -15,7 +15,8 @@ from estrela.functions.calendar_labels import bimester_label, calendar_attribute
 from estrela.functions.text import fold_name, title_case
 from estrela.operators.dates import date_bounds, date_spine, month_spine
 from estrela.operators.dedup import keep_first
-from estrela.operators.joins import skew_safe_join, skew_safe_left_join
+from estrela.operators.joins import skew_safe_left_join
+from estrela.operators.running import running_sum
 from estrela.plans import models
 
 AMOUNT = "valortotalprevisto"
@@ -162,74 +163,30 @@ def _group_key(c: str) -> F.Column:
     return F.concat(F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(F.col(c), F.lit("")))
 
 
-def _rank_needed(num: int, den: int) -> F.Column:
+def _rank_needed(num: int, den: int, n: str = "n") -> F.Column:
     """ceil(num / den * n) in integer arithmetic."""
-    return F.floor((F.col("n") * num + (den - 1)) / den)
+    return F.floor((F.col(n) * num + (den - 1)) / den)
 
 
-def _percentiles_by_full_sort(counts: DataFrame) -> DataFrame:
-    """Exact percentiles from a running count over every distinct value of each group."""
-    ordered = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select("g", "v", F.sum("c").over(ordered).alias("cum"), "n")
-    return ranked.groupBy("g").agg(*[
-        F.min(F.when(F.col("cum") >= _rank_needed(num, den), F.col("v"))).alias(name)
-        for name, (num, den) in PROGRAMME_PERCENTILES.items()
-    ])
-
-
-def amount_percentiles_by_programme(silver: DataFrame, accuracy: int = 100_000,
-                                    margin: float | None = None) -> DataFrame:
+def amount_percentiles_by_programme(silver: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of planned amounts per raw programme.
 
-    A Greenwald-Khanna pass (bounded state per programme) gives values just below and just above each
-    target rank. The exact answer is then found among the values between them only: the count of
-    values below the lower bound comes from an aggregate, and a running count runs over the few
-    distinct values inside the bounds. A programme whose bounds miss the target rank (the sketch's
-    error bound makes this rare) falls back to a running count over all its distinct values, so the
-    answer is always exact and no task sorts a large programme's values in the common case.
-    ``margin`` widens the bounds beyond the target fraction (default two sketch errors).
+    Each distinct (programme, amount) gets its running count from ``running_sum``, which splits a
+    large programme over several range partitions instead of sorting it in one task. The answer for
+    rank r is the smallest amount whose running count reaches r, a partial-then-final aggregate.
     """
     values = silver.select(_group_key("programa").alias("g"), "programa", F.col(AMOUNT).alias("v"))
     groups = values.groupBy("g").agg(F.first("programa").alias("programa"), F.count("v").alias("n"))
-    present = values.where(F.col("v").isNotNull())
-    counts = present.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-    margin = 2.0 / accuracy if margin is None else margin
-    bounds_q = []
-    for num, den in PROGRAMME_PERCENTILES.values():
-        p = num / den
-        bounds_q += [max(0.0, p - margin), min(1.0, p + margin)]
-    sketch = present.groupBy("g").agg(F.percentile_approx("v", bounds_q, accuracy).alias("q"))
-    bounds = sketch.join(groups.select("g", "n"), "g")
-    with_bounds = skew_safe_join(counts, bounds, "g", "inner")
-
-    answers = groups
-    pending = None
-    for i, (name, (num, den)) in enumerate(PROGRAMME_PERCENTILES.items()):
-        lo, hi = F.col("q")[2 * i], F.col("q")[2 * i + 1]
-        below = with_bounds.groupBy("g").agg(F.sum(F.when(F.col("v") < lo, F.col("c")).otherwise(0)).alias("below"))
-        inside = with_bounds.where((F.col("v") >= lo) & (F.col("v") <= hi)).select("g", "v", "c", "n")
-        running = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = inside.join(below, "g").select(
-            "g", "v", (F.col("below") + F.sum("c").over(running)).alias("cum"), "n", "below"
-        )
-        need = _rank_needed(num, den)
-        found = ranked.groupBy("g").agg(
-            F.min(F.when(F.col("cum") >= need, F.col("v"))).alias(name),
-            F.first("below").alias(f"{name}_below"),
-        )
-        answers = answers.join(found, "g", "left")
-        # The bounds hold the answer when fewer than ``need`` values lie below them and the answer was found.
-        missed = answers.where((F.col("n") > 0) & (F.col(name).isNull() | (F.col(f"{name}_below") >= need)))
-        pending = missed.select("g") if pending is None else pending.unionByName(missed.select("g"))
-
-    fallback = _percentiles_by_full_sort(
-        skew_safe_join(counts, groups.select("g", "n"), "g", "inner").join(pending.distinct(), "g", "left_semi")
-    )
-    exact = answers.join(fallback.select("g", *[F.col(n).alias(f"{n}_full") for n in PROGRAMME_PERCENTILES]), "g", "left")
-    return exact.select(
+    present = values.where(F.col("v").isNotNull()).select("g", "v", F.lit(1).alias("c"))
+    ranked = running_sum(present, "g", "v", "c", out="cum", total="n", ranges=ranges)
+    found = ranked.groupBy("g").agg(*[
+        F.min(F.when(F.col("cum") >= _rank_needed(num, den), F.col("v"))).alias(name)
+        for name, (num, den) in PROGRAMME_PERCENTILES.items()
+    ])
+    return groups.join(found, "g", "left").select(
         "programa",
         F.col("n").cast("bigint").alias("n"),
-        *[F.when(F.col("n") > 0, F.coalesce(F.col(f"{n}_full"), F.col(n))).alias(n) for n in PROGRAMME_PERCENTILES],
+        *[F.when(F.col("n") > 0, F.col(n)).alias(n) for n in PROGRAMME_PERCENTILES],
     )
 
 

@@ -83,10 +83,10 @@ def test_history_in_small_pieces_matches_reference_sql(spark, sf01):
     assert_same(got, duck(sf01), sql.load("institution_history_scd2"))
 
 
-def test_percentiles_when_the_sketch_misses(spark, sf01):
-    """A coarse sketch with no margin misses most target ranks: the exact fallback must take over."""
+def test_percentiles_when_programmes_span_many_ranges(spark, sf01):
+    """With many more ranges than programmes, each programme's running count is stitched across ranges."""
     from estrela.plans import models, reports
 
     silver = models.silver_awards(spark.read.parquet(f"{sf01}/award_bronze.parquet"))
-    got = reports.amount_percentiles_by_programme(silver, accuracy=5, margin=0.0)
+    got = reports.amount_percentiles_by_programme(silver, ranges=64)
     assert_same(got, duck(sf01), sql.load("amount_percentiles_by_programme"))
