@@ -15,11 +15,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from estrela.operators.dedup import keep_first
+from estrela.operators.running import in_order
 from estrela.session import checkpoint_base, checkpoint_root
 from estrela.sinks.csv_text import write_csv_text
 from estrela.sources import files, portal
@@ -58,10 +59,10 @@ def land_pages(routed: DataFrame, pages: DataFrame, home: str, pages_per_batch:
     kept = portal.latest_pages(pages, keep_body=False).join(resources, "resource_id", "left_semi")
     done = log.read().select("resource_id", "page_offset").distinct()
     todo = kept.join(done, ["resource_id", "page_offset"], "left_anti")
-    order = Window.partitionBy("resource_id").orderBy("page_offset")
-    planned = todo.select(
+    ordered = in_order(todo.select("fetch_id", "resource_id", "page_offset", "ok"), "resource_id", "page_offset")
+    planned = ordered.select(
         "fetch_id", "resource_id", "page_offset", "ok",
-        F.floor((F.row_number().over(order) - 1) / F.lit(pages_per_batch)).cast("long").alias("step"),
+        F.floor((F.col("position") - 1) / F.lit(pages_per_batch)).cast("long").alias("step"),
     ).checkpoint()
     failed = planned.where(~F.col("ok")).select("resource_id", "page_offset").first()
     if failed is not None:

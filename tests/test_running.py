@@ -1,8 +1,11 @@
-"""Running sums over range partitions equal a per-group running sum computed in plain Python."""
+"""Ordered work over range partitions equals a per-group window or a plain-Python running sum."""
 
 from collections import defaultdict
 
-from estrela.operators.running import running_sum
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from estrela.operators.running import in_order, running_sum
 
 
 def _brute_force(rows):
@@ -36,3 +39,30 @@ def test_one_group_one_value(spark):
     df = spark.createDataFrame([("a", 2.5, 4), ("a", 2.5, 1)], "g string, v double, w long")
     got = [tuple(r) for r in running_sum(df, "g", "v", "w", out="cum", total="n", ranges=8).collect()]
     assert got == [("a", 2.5, 5, 5, 5)]
+
+
+def _windowed(df):
+    w = Window.partitionBy("g").orderBy("v")
+    return df.select(
+        "g", "v", "n", F.row_number().over(w).alias("position"), F.lag("v").over(w).alias("prev_v"),
+        F.lag("n").over(w).alias("prev_n"), F.lead("v").over(w).isNotNull().alias("has_next"),
+    )
+
+
+def test_in_order_matches_a_window_with_a_hot_and_a_null_group(spark):
+    # Made-up rows for the test: group 'hot' holds most rows, some rows have no group, counts can be null.
+    rows = [("hot" if i % 3 else (None if i % 2 else f"g{i % 5}"), i * 10, None if i % 17 == 0 else i % 4)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v long, n long")
+    expected = sorted((tuple(r) for r in _windowed(df).collect()), key=repr)
+    for ranges in (1, 7, 50):
+        got = in_order(df, "g", "v", carry=["v", "n"], ranges=ranges).select(
+            "g", "v", "n", "position", "prev_v", "prev_n", "has_next"
+        )
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
+
+
+def test_in_order_without_carried_columns(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2)], "g string, v long")
+    got = sorted(tuple(r) for r in in_order(df, "g", "v", ranges=4).collect())
+    assert got == [("a", 1, 1, True), ("a", 3, 2, False), ("b", 2, 1, False)]
