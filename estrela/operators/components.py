@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.operators.joins import hot_keys, skew_safe_join
+from estrela.operators.joins import hot_keys_by_column, skew_safe_join
 from estrela.session import checkpoint_root
 
 
@@ -36,8 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         "n", F.col("n").alias("label")
     ).checkpoint()
     # Nodes with very many values, and values shared by very many nodes, do not change between rounds.
-    hot_nodes = hot_keys(links, "n")
-    hot_values = hot_keys(links, "v")
+    hot = hot_keys_by_column(links, ["n", "v"])
+    hot_nodes, hot_values = hot["n"], hot["v"]
     for _ in range(max_rounds):
         by_value = skew_safe_join(links, labels, "n", "inner", hot=hot_nodes).groupBy("v").agg(
             F.min("label").alias("vl")

@@ -34,6 +34,16 @@ def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     return [v for v in (found[0] or []) if v is not None]
 
 
+def hot_keys_by_column(df: DataFrame, keys: list[str], support: float = 0.01) -> dict[str, list]:
+    """``hot_keys`` of several key columns from one frequent-items pass over ``df``.
+
+    Shares are taken over all rows, null keys included, so a column with many nulls reports only
+    values that are hot among all rows.
+    """
+    found = df.select(*keys).stat.freqItems(list(keys), support).first()
+    return {k: [v for v in (found[i] or []) if v is not None] for i, k in enumerate(keys)}
+
+
 def skew_safe_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left", support: float = 0.01,
                    hot: list | None = None, salts: int | None = None) -> DataFrame:
     """``big JOIN keyed USING (key)`` for a ``keyed`` side with at most one row per key.
@@ -57,9 +67,10 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left"
     return salted_big.join(salted_keyed, [key, SALT], how).select(*big.columns, *extra)
 
 
-def skew_safe_left_join(big: DataFrame, keyed: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+def skew_safe_left_join(big: DataFrame, keyed: DataFrame, key: str, support: float = 0.01,
+                        hot: list | None = None) -> DataFrame:
     """``big LEFT JOIN keyed USING (key)`` for a ``keyed`` side with at most one row per key."""
-    return skew_safe_join(big, keyed, key, "left", support)
+    return skew_safe_join(big, keyed, key, "left", support, hot=hot)
 
 
 def joined_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -14,7 +14,7 @@ from estrela.functions.casts import Field, conform, lenient_cast
 from estrela.functions.text import title_case
 from estrela.operators.dates import date_spine
 from estrela.operators.dedup import NAME_COLLATION, binary_tiebreak, collated, keep_first
-from estrela.operators.joins import skew_safe_left_join
+from estrela.operators.joins import hot_keys_by_column, skew_safe_left_join
 
 # The landed award columns, in landed order.
 AWARD_TEXT_COLUMNS = [
@@ -124,7 +124,10 @@ def award_star(silver: DataFrame) -> DataFrame:
     fact = fact_awards(silver)
     institutions = dim_institutions(silver)
     holders = dim_holders(silver)
-    star = skew_safe_left_join(skew_safe_left_join(fact, institutions, "id"), holders, "id_bolsa")
+    hot = hot_keys_by_column(fact, ["id", "id_bolsa"])
+    star = skew_safe_left_join(
+        skew_safe_left_join(fact, institutions, "id", hot=hot["id"]), holders, "id_bolsa", hot=hot["id_bolsa"]
+    )
     day = F.col("data_disponibilizacao")
     return star.select(
         "id", "ano", "id_bolsa", "valortotalprevisto", "data_disponibilizacao",

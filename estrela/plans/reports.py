@@ -15,7 +15,7 @@ from estrela.functions.calendar_labels import bimester_label, calendar_attribute
 from estrela.functions.text import fold_name, title_case
 from estrela.operators.dates import date_bounds, date_spine, month_spine
 from estrela.operators.dedup import keep_first
-from estrela.operators.joins import skew_safe_left_join
+from estrela.operators.joins import hot_keys_by_column, skew_safe_left_join
 from estrela.operators.running import running_sum
 from estrela.plans import models
 
@@ -347,9 +347,11 @@ def star_integrity_report(fact: DataFrame, holders: DataFrame, institutions: Dat
     h = holders.select("id_bolsa", F.lit(True).alias("_has_holder"))
     i = institutions.select("id", F.lit(True).alias("_has_institution"))
     c = calendar.select(F.col("data").alias("data_disponibilizacao"), F.lit(True).alias("_has_day"))
-    joined = skew_safe_left_join(
-        skew_safe_left_join(skew_safe_left_join(fact, i, "id"), h, "id_bolsa"), c, "data_disponibilizacao"
-    )
+    keys = ["id", "id_bolsa", "data_disponibilizacao"]
+    hot = hot_keys_by_column(fact, keys)
+    joined = fact
+    for key, dim in zip(keys, [i, h, c]):
+        joined = skew_safe_left_join(joined, dim, key, hot=hot[key])
     return joined.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_if(F.col("id_bolsa").isNotNull() & F.col("_has_holder").isNull()).alias("missing_holder"),

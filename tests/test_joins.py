@@ -23,3 +23,14 @@ def test_no_hot_keys(spark):
     got = sorted(tuple(r) for r in skew_safe_left_join(big, dim, "k").collect())
     expected = sorted(tuple(r) for r in big.join(dim, "k", "left").select("n", "k", "v").collect())
     assert got == expected
+
+
+def test_hot_keys_of_several_columns_in_one_pass(spark):
+    from estrela.operators.joins import hot_keys_by_column
+
+    # Made-up rows for the test: 'a' is hot in k1, 7 is hot in k2, and k2 is often null.
+    rows = [("a" if i % 2 else f"x{i}", 7 if i % 3 == 0 else (None if i % 3 == 1 else i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k1 string, k2 long")
+    hot = hot_keys_by_column(df, ["k1", "k2"], support=0.2)
+    assert "a" in hot["k1"] and 7 in hot["k2"]
+    assert None not in hot["k2"]
