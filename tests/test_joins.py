@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from estrela.operators.joins import hot_keys, skew_safe_left_join
+from estrela.operators.joins import hot_keys, hot_keys_by_column, skew_safe_left_join
 
 
 def test_matches_plain_left_join_with_hot_and_null_keys(spark):
@@ -26,8 +26,6 @@ def test_no_hot_keys(spark):
 
 
 def test_hot_keys_of_several_columns_in_one_pass(spark):
-    from estrela.operators.joins import hot_keys_by_column
-
     # Made-up rows for the test: 'a' is hot in k1, 7 is hot in k2, and k2 is often null.
     rows = [("a" if i % 2 else f"x{i}", 7 if i % 3 == 0 else (None if i % 3 == 1 else i)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k1 string, k2 long")
