@@ -3,17 +3,27 @@
 ``build_warehouse`` rebuilds every layer in a fixed order and stops at the first failure. Silver is
 written once and read back by the four gold models, so the landed text is parsed a single time.
 Every table is replaced through a staging table (see ``estrela.sinks.tables``), so a failed step
-leaves that table and all later ones with their previous contents.
+leaves that table and all later ones with their previous contents. The four gold tables are
+written concurrently and published in order.
 """
 
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estrela.plans import models
-from estrela.sinks.tables import Written, catalogue_objects, ensure_layers, publish_view, refresh_table
+from estrela.sinks.tables import (
+    Written,
+    catalogue_objects,
+    ensure_layers,
+    publish_version,
+    publish_view,
+    refresh_table,
+    write_version,
+)
 
 # Fixed catalogue names of the warehouse outputs.
 BRONZE = ("bronze", "bolsas_de_cotas_concedidas")
@@ -38,7 +48,13 @@ def publish_raw_view(spark: SparkSession) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, root: str | None = None) -> list[Written]:
-    """Rebuild the four gold tables from ``silver`` in fixed order, stopping at the first failure."""
+    """Rebuild the four gold tables from ``silver`` in fixed order, stopping at the first failure.
+
+    The four tables only read silver, so their versions are written by concurrent Spark jobs of this
+    session, which keeps the cluster busy while one job's last tasks finish. They are then swapped
+    into the catalogue in the fixed order; at the first write that failed, that table and every
+    later one keep their previous contents, as in a build that ran the steps one by one.
+    """
     ensure_layers(spark, ["gold"])
     steps = [
         (GOLD_HOLDERS, models.dim_holders),
@@ -46,9 +62,16 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, root: str | None = None
         (GOLD_FACT, models.fact_awards),
         (GOLD_INSTITUTIONS, models.dim_institutions),
     ]
+
+    def write(step):
+        (layer, table), model = step
+        return write_version(model(silver), layer, table, root)
+
     written = []
-    for (layer, table), model in steps:
-        written.append(refresh_table(model(silver), layer, table, root))
+    with ThreadPoolExecutor(max_workers=len(steps), thread_name_prefix="gold") as pool:
+        versions = [pool.submit(write, step) for step in steps]
+        for version in versions:
+            written.append(publish_version(spark, version.result()))
     return written
 
 

@@ -59,36 +59,66 @@ def _swap_in(spark: SparkSession, layer: str, table: str, staging: str) -> None:
         spark.sql(f"ALTER TABLE {qualified(layer, staging)} RENAME TO {qualified(layer, table)}")
 
 
-def refresh_table(
+@dataclass(frozen=True)
+class Version:
+    """A new version of a table, written but not yet in the catalogue."""
+
+    layer: str
+    table_name: str
+    path: str
+    rows: int
+    schema_ddl: str
+    partition_by: tuple[str, ...]
+    seconds: float
+
+
+def write_version(
     df: DataFrame,
     layer: str,
     table: str,
     root: str | None = None,
     partition_by: list[str] | None = None,
-) -> Written:
-    """Write ``df`` as a new version of ``layer.table`` and swap it in; returns the rows written."""
+) -> Version:
+    """Write ``df`` to a fresh versioned folder; the catalogue is not touched."""
     spark = df.sparkSession
     started = time.perf_counter()
     base = (root or storage_root(spark)).rstrip("/")
-    version = uuid.uuid4().hex
-    path = f"{base}/estrela/{layer}/{table}/v_{version}"
+    path = f"{base}/estrela/{layer}/{table}/v_{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     # Row counts come from the Parquet footers of the new version; no data is read again.
     rows = spark.read.schema(df.schema).parquet(path).count()
-    staging = f"{table}__staging_{version[:8]}"
-    ddl_schema = df.schema.toDDL()
-    partition_clause = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    return Version(layer, table, path, rows, df.schema.toDDL(), tuple(partition_by or ()),
+                   time.perf_counter() - started)
+
+
+def publish_version(spark: SparkSession, version: Version) -> Written:
+    """Register ``version`` as a staging table and swap it in for its table."""
+    started = time.perf_counter()
+    layer, table = version.layer, version.table_name
+    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
+    partition_clause = f" PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
     spark.sql(
-        f"CREATE TABLE {qualified(layer, staging)} ({ddl_schema}) USING parquet"
-        f"{partition_clause} LOCATION '{path}'"
+        f"CREATE TABLE {qualified(layer, staging)} ({version.schema_ddl}) USING parquet"
+        f"{partition_clause} LOCATION '{version.path}'"
     )
-    if partition_by:
+    if version.partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified(layer, staging)}")
     _swap_in(spark, layer, table, staging)
-    return Written(layer, table, rows, path, time.perf_counter() - started)
+    return Written(layer, table, version.rows, version.path, version.seconds + time.perf_counter() - started)
+
+
+def refresh_table(
+    df: DataFrame,
+    layer: str,
+    table: str,
+    root: str | None = None,
+    partition_by: list[str] | None = None,
+) -> Written:
+    """Write ``df`` as a new version of ``layer.table`` and swap it in; returns the rows written."""
+    return publish_version(df.sparkSession, write_version(df, layer, table, root, partition_by))
 
 
 def register_external(spark: SparkSession, layer: str, table: str, path: str) -> None:
