@@ -239,3 +239,41 @@ def test_paged_records_match_plain_python(spark, sf01):
     for key, rec in expected.items():
         for k, v in rec.items():
             assert got[key][k] == v, (key, k)
+
+
+# Made-up response bodies for the test, some deliberately odd or broken.
+ODD_BODIES = [
+    '{"success": true, "result": {"records": [{"_id": 1, "a": 1.50, "b": -0, "c": 1E+05}]}}',
+    '{"result": {"records": [{"_id": 2, "t": true, "f": false, "n": null, "s": "caf\\u00e9 \\"q\\""}]}}',
+    '{"result": {"records": [{"_id": 3, "nested": {"x": [1, 2.0]}, "list": [ ]}]}}',
+    '{"result": {"records": [{"_id": 4, "k": "first", "k": "second"}]}}',
+    '{"result": {"total": 0}, "result": {"records": [{"_id": 5}]}}',
+    '{"result": {"records": []}}',
+    '{"result": {"total": 3}}',
+    '  {"result": {"records": [{"_id": 6, "x": NaN, "y": -Infinity}]}}  ',
+    '{"result": {"records": [{"_id": 7}]}} trailing',
+    '{"result": null}',
+    '{"result": {"records": null}}',
+    '{"result": {"records": [1, 2]}}',
+    '[{"result": {}}]',
+    '{"result": {"records": [{"_id": 8,}]}}',
+    '{"result": {"records": [{"_id": 9, "v": "\\ud800"}]}}',
+]
+
+
+@pytest.mark.parametrize("body", ODD_BODIES)
+def test_page_parsing_paths_agree(body):
+    def read(parse):
+        try:
+            return parse(body)
+        except Exception as exc:
+            return type(exc)
+    assert read(parsing.page_records) == read(parsing._scanned_page_records)
+
+
+def test_page_parsing_keeps_spellings():
+    assert parsing.page_records(ODD_BODIES[0]) == [{"_id": "1", "a": "1.50", "b": "-0", "c": "1E+05"}]
+    assert parsing.page_records(ODD_BODIES[1]) == [{"_id": "2", "t": "true", "f": "false", "n": None, "s": 'café "q"'}]
+    assert parsing.page_records(ODD_BODIES[2]) == [{"_id": "3", "nested": '{"x": [1, 2.0]}', "list": "[ ]"}]
+    assert parsing.page_records(ODD_BODIES[3]) == [{"_id": "4", "k": "second"}]
+    assert parsing.page_records(ODD_BODIES[4]) == []
