@@ -15,6 +15,7 @@ from estrela.functions.text import title_case
 from estrela.operators.dedup import keep_first
 from estrela.operators.joins import skew_safe_join
 from estrela.plans import models
+from estrela.session import checkpoint_root
 from estrela.sinks.tables import ensure_layers, refresh_table
 
 # Typed update columns whose text must cast, in the order their problems are reported.
@@ -195,7 +196,10 @@ def institution_history(institutions: DataFrame, updates: DataFrame, bucket_rows
     piece = F.when(F.col("from_update_id").isNull(), F.lit(-1)).otherwise(
         F.floor((F.col("from_update_id") - F.lit(lo)) / F.lit(width))
     ).cast("long")
-    events = base.unionByName(changes).withColumn("piece", piece)
+    # Four branches read the events; storing them once keeps the institution dimension (a full
+    # shuffle and collated sort of silver) from being recomputed by each branch.
+    checkpoint_root(updates.sparkSession)
+    events = base.unionByName(changes).withColumn("piece", piece).checkpoint()
 
     in_piece = Window.partitionBy("id", "piece").orderBy(F.col("from_update_id").asc_nulls_first())
     ordered = events.select(
