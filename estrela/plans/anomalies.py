@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.functions.text import title_case
-from estrela.operators.joins import skew_safe_join
+from estrela.operators.joins import hot_keys_by_column, skew_safe_join
+from estrela.session import checkpoint_root
 
 MIN_ROWS = 30
 ACCURACY = 10_000
@@ -42,28 +43,38 @@ LEVELS = [("group", "group_key", "programme_institution"), ("programme", "progra
           ("all", "all_rows", "all")]
 
 
-def _profile(rows: DataFrame, key: str, level: str) -> DataFrame:
-    """Rows, median and MAD of the log amount per value of ``key``.
+def fit_amount_profile(silver: DataFrame) -> dict[str, DataFrame]:
+    """Robust amount profiles at three levels: (programme, institution), programme, and all rows.
 
-    The per-row deviation needs the group's median back on each row; that join is skew-safe, since
-    one programme may hold a large share of all rows (and the 'all' level is a single key).
+    Each row with an amount stands once for each level, under a key naming the level and its group,
+    so all levels come from the same passes: one sketch aggregate for the median, a skew-safe join
+    that brings each group's median back to its rows (the all-rows key holds every row, and one
+    programme may hold a large share), and one sketch aggregate for the MAD. The sketches merge on
+    the map side, so no task gathers a group's rows.
     """
-    amounts = rows.where(F.col("x").isNotNull())
-    centre = amounts.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, ACCURACY).alias("median")
+    rows = _keyed(silver).where(F.col("x").isNotNull())
+    per_level = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(key).alias("key")) for _, key, level in LEVELS
+    ]))
+    levelled = rows.select("x", per_level.alias("g")).select(
+        "x", F.concat(F.col("g.level"), F.lit("\u0002"), F.col("g.key")).alias("lk"), "g.level", "g.key"
+    )
+    centre = levelled.groupBy("lk").agg(
+        F.first("level").alias("level"), F.first("key").alias("key"),
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, ACCURACY).alias("median"),
     )
     spread = (
-        skew_safe_join(amounts.select(key, "x"), centre.select(key, "median"), key, "inner")
-        .groupBy(key)
+        skew_safe_join(levelled.select("lk", "x"), centre.select("lk", "median"), "lk", "inner")
+        .groupBy("lk")
         .agg(F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, ACCURACY).alias("mad"))
     )
-    return centre.join(spread, key).withColumn("level", F.lit(level))
-
-
-def fit_amount_profile(silver: DataFrame) -> dict[str, DataFrame]:
-    """Robust amount profiles at three levels: (programme, institution), programme, and all rows."""
-    rows = _keyed(silver)
-    return {name: _profile(rows, key, level) for name, key, level in LEVELS}
+    # One small row per group, stored once: the three levels below read it instead of recomputing it.
+    checkpoint_root(silver.sparkSession)
+    profile = centre.join(spread, "lk").checkpoint()
+    return {
+        name: profile.where(F.col("level") == level).select(F.col("key").alias(key), "n", "median", "mad", "level")
+        for name, key, level in LEVELS
+    }
 
 
 def score_amounts(silver: DataFrame, profile: dict[str, DataFrame], min_rows: int = MIN_ROWS,
@@ -73,10 +84,12 @@ def score_amounts(silver: DataFrame, profile: dict[str, DataFrame], min_rows: in
     Each level's profile has one row per group, and rows join it skew-safely on the level's key.
     """
     joined = _keyed(silver)
+    hot = hot_keys_by_column(joined, [key for _, key, _ in LEVELS])
     for name, key, _ in LEVELS:
         p = profile[name].where(F.col("n") >= (min_rows if name != "all" else 1))
         joined = skew_safe_join(
-            joined, p.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("median", "mad", "level")]), key, "left"
+            joined, p.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("median", "mad", "level")]), key, "left",
+            hot=hot[key],
         )
     median = F.coalesce("median_group", "median_programme", "median_all")
     mad = F.coalesce("mad_group", "mad_programme", "mad_all")

@@ -56,3 +56,30 @@ def test_match_model_decides_near_misses(spark, sf01):
     got = {r.spelling: r.p for r in scored.collect()}
     assert got["s1"] > 0.5 and got["s2"] > 0.5 and got["s3"] > 0.5
     assert got["s4"] < 0.5
+
+
+def _within_rank(values, got, target_rank, slack):
+    """``got`` is one of ``values`` at a 1-based rank within ``slack`` of ``target_rank``."""
+    lo, hi = bisect.bisect_left(values, got) + 1, bisect.bisect_right(values, got)
+    return lo <= hi and lo - slack <= target_rank <= hi + slack
+
+
+def test_profile_levels_are_medians_and_mads_within_sketch_error(spark, sf01):
+    silver = models.silver_awards(spark.read.parquet(f"{sf01}/award_bronze.parquet"))
+    profile = anomalies.fit_amount_profile(silver)
+    rows = anomalies._keyed(silver).where(F.col("x").isNotNull()).collect()
+    for name, key, _ in anomalies.LEVELS:
+        groups = {}
+        for r in rows:
+            groups.setdefault(r[key], []).append(r.x)
+        got = {r[key]: r for r in profile[name].collect()}
+        assert set(got) == set(groups)
+        for k, xs in groups.items():
+            xs.sort()
+            n = len(xs)
+            slack = n / anomalies.ACCURACY + 1
+            p = got[k]
+            assert p.n == n
+            assert _within_rank(xs, p.median, (n + 1) // 2, slack), (name, k)
+            deviations = sorted(abs(x - p.median) for x in xs)
+            assert _within_rank(deviations, p.mad, (n + 1) // 2, slack), (name, k)
