@@ -15,7 +15,7 @@ from estrela.operators.dates import date_spine
 from estrela.plans import anomalies, extraction, matching, models, reports, updates, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
-from estrela.session import read_table, storage_root
+from estrela.session import checkpoint_root, read_table, storage_root
 from estrela.sinks import csv_text
 from estrela.sinks.tables import ensure_layers, refresh_table, register_external
 
@@ -299,7 +299,10 @@ def paged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = portal.datastore_records(_routed(spark, tables_dir), _pages(spark, tables_dir))
+    """Records as (resource, row, column, value); the parsed records are stored once, since both the
+    union of keys and the rows read them and parsing page bodies is the costly step."""
+    checkpoint_root(spark)
+    records = portal.datastore_records(_routed(spark, tables_dir), _pages(spark, tables_dir)).checkpoint()
     return portal.records_to_text(records)
 
 
