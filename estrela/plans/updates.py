@@ -100,9 +100,11 @@ def merge_into_silver(spark: SparkSession, updates: DataFrame, layer: str = "sil
     quarantined = refresh_table(bad, OPS_LAYER, QUARANTINE_TABLE)
 
     latest = latest_valid(updates)
+    # One row per updated id, stored once: both the silver merge and the new ledger read it.
+    checkpoint_root(spark)
     fresh = latest.join(ledger.withColumnRenamed("update_id", "applied"), "id", "left").where(
         F.col("applied").isNull() | (F.col("update_id") > F.col("applied"))
-    ).drop("applied")
+    ).drop("applied").checkpoint()
     current = spark.table(f"{layer}.{table}")
     merged = apply_updates(current, fresh)
     written = refresh_table(merged, layer, table)
