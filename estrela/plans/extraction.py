@@ -13,6 +13,8 @@ Failed package responses and files that cannot land go to an error table; the re
 from __future__ import annotations
 
 import hashlib
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +106,19 @@ class Landed:
     columns: int
 
 
+# Slug writes running at once during an extraction run.
+CONCURRENT_WRITES = 4
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, a staging folder this run created, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def _wide(records: DataFrame, key_col: str, key: object, columns: list[str]) -> DataFrame:
     """Rows of one resource or file as all-text columns, from their record maps."""
     one = records.where(F.col(key_col) == F.lit(key))
@@ -135,30 +150,50 @@ def extract_portal_resources(packages: DataFrame, pages: DataFrame, downloads: D
         ensure_layers(spark, [errors_table[0]])
         refresh_table(errors, *errors_table)
 
-    # Small per-resource metadata drives the loop; the rows themselves stay distributed.
-    datastore_records = portal.datastore_records(plan, pages).checkpoint()
-    record_columns = {
-        r.resource_id: sorted(r.cols)
-        for r in datastore_records.select("resource_id", F.explode(F.map_keys("record")).alias("c"))
-        .groupBy("resource_id").agg(F.collect_set("c").alias("cols")).collect()
-    }
-    file_records = files.file_records(file_meta).checkpoint()
-    file_columns = {r.file_id: list(r.columns) for r in files.file_headers(file_meta).collect()}
-    chosen_file = {r.resource_id: r.file_id for r in file_rows.select("resource_id", "file_id").collect()}
-
-    landed: list[Landed] = []
-    for r in plan.select("slug", "resource_id", "route").collect():
-        if r.route == "datastore":
-            cols = record_columns.get(r.resource_id, [])
-            df = _wide(datastore_records, "resource_id", r.resource_id, cols)
-        else:
-            file_id = chosen_file.get(r.resource_id)
-            if file_id is None:
-                continue
-            cols = file_columns.get(file_id, [])
-            df = _wide(file_records, "file_id", file_id, cols)
-        rows = write_csv_text(df, landing_root, r.slug)
-        landed.append(Landed(r.slug, r.resource_id, r.route, rows, len(cols)))
+    # Records are parsed once and staged as Parquet partitioned by resource (and by file), so each
+    # slug's write reads only its own folder. The stage is this run's own folder and is removed at
+    # the end. Small per-resource metadata drives the writes; the rows stay distributed.
+    stage = f"{checkpoint_base(spark)}/extract/stage-{uuid.uuid4().hex}"
+    try:
+        portal.datastore_records(plan, pages).select("resource_id", "record").write.partitionBy(
+            "resource_id").parquet(f"{stage}/records")
+        files.file_records(file_meta).select("file_id", "row_number", "record").write.partitionBy(
+            "file_id").parquet(f"{stage}/files")
+        # Explicit schemas keep the partition values as written (no type inference of ids).
+        datastore_records = spark.read.schema("record map<string,string>, resource_id string").parquet(
+            f"{stage}/records")
+        file_records = spark.read.schema("row_number bigint, record map<string,string>, file_id bigint").parquet(
+            f"{stage}/files")
+        record_columns = {
+            r.resource_id: sorted(r.cols)
+            for r in datastore_records.select("resource_id", F.explode(F.map_keys("record")).alias("c"))
+            .groupBy("resource_id").agg(F.collect_set("c").alias("cols")).collect()
+        }
+        file_columns = {r.file_id: list(r.columns) for r in files.file_headers(file_meta).collect()}
+        chosen_file = {r.resource_id: r.file_id for r in file_rows.select("resource_id", "file_id").collect()}
+
+        todo = []
+        for r in plan.select("slug", "resource_id", "route").collect():
+            if r.route == "datastore":
+                cols = record_columns.get(r.resource_id, [])
+                df = _wide(datastore_records, "resource_id", r.resource_id, cols)
+            else:
+                file_id = chosen_file.get(r.resource_id)
+                if file_id is None:
+                    continue
+                cols = file_columns.get(file_id, [])
+                df = _wide(file_records, "file_id", file_id, cols)
+            todo.append((r, df, cols))
+
+        def land(item) -> Landed:
+            r, df, cols = item
+            return Landed(r.slug, r.resource_id, r.route, write_csv_text(df, landing_root, r.slug), len(cols))
+
+        # Each slug is a small job of its own; a few run at once so the cluster is not idle between them.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES, thread_name_prefix="land") as pool:
+            landed = list(pool.map(land, todo))
+    finally:
+        _remove_own_folder(spark, stage)
     return spark.createDataFrame(
         [(x.slug, x.resource_id, x.route, x.rows, x.columns) for x in landed],
         "slug string, resource_id string, route string, rows bigint, columns int",
