@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.operators.joins import hot_keys_by_column, skew_safe_join
+from estrela.operators.joins import hot_keys, hot_keys_by_column, skew_safe_join
 from estrela.session import checkpoint_root
 
 
@@ -48,9 +48,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         moved = labels.join(offered, "n", "left").select(
             "n", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        # A large component gives many nodes the same label: that label is a hot key here.
+        # A large component gives many nodes the same label: that label is a hot key here. Hot
+        # labels are read from the stored labels of the previous round, which is a cheap scan; the
+        # join is right for any list, and a label that just became hot is caught a round later.
         parent = moved.select(F.col("n").alias("label"), F.col("label").alias("parent_label"))
-        jumped = skew_safe_join(moved, parent, "label", "left").select(
+        jumped = skew_safe_join(moved, parent, "label", "left", hot=hot_keys(labels, "label")).select(
             "n", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "before"), "n").where(
