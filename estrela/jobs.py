@@ -367,12 +367,20 @@ def heavy_hitter_award_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest download of each file-routed resource, its bytes stored under the resource's slug."""
-    chosen = files.latest_downloads(_routed(spark, tables_dir).where(F.col("route") == "file"),
-                                    _files(spark, tables_dir))
-    stored = chosen.where(F.col("file_id").isNotNull()).select("slug", "resource_id", "file_id", "content")
-    stored.write.mode("overwrite").partitionBy("slug").parquet(f"{_landing_root(spark)}/files")
-    return chosen.select("resource_id", "slug", "file_id", "http_status", "content_type",
-                         F.length("content").cast("bigint").alias("bytes"))
+    routed = _routed(spark, tables_dir).where(F.col("route") == "file")
+    chosen = files.latest_downloads(routed, _files(spark, tables_dir))
+    stored = chosen.where(F.col("file_id").isNotNull()).select(
+        "slug", "resource_id", "file_id", "http_status", "content_type",
+        F.length("content").cast("bigint").alias("bytes"), "content",
+    )
+    folder = f"{_landing_root(spark)}/files"
+    stored.write.mode("overwrite").partitionBy("slug").parquet(folder)
+    # The report is read back from the stored files without their bytes, so the downloads are
+    # shuffled and read once. A resource listed twice was stored twice with the same download.
+    landed = spark.read.schema(
+        "resource_id string, file_id bigint, http_status int, content_type string, bytes bigint, slug string"
+    ).parquet(folder).drop("slug").dropDuplicates(["resource_id"])
+    return routed.select("resource_id", "slug").join(landed, "resource_id", "left")
 
 
 def holder_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
