@@ -101,3 +101,22 @@ def in_order(df: DataFrame, group: str, order: str, carry: Sequence[str] = (), r
         *[F.when(first_here, F.col("__before")[c]).otherwise(F.col(f"__lag_{c}")).alias(f"prev_{c}") for c in carry],
         (F.col("__next_here") | F.col("__later")).alias("has_next"),
     )
+
+
+def later_minimum(df: DataFrame, order: str, value: str, out: str = "later_min",
+                  ranges: int | None = None) -> DataFrame:
+    """Every row of ``df`` with ``out`` = the least ``value`` among rows whose ``order`` is greater
+    (null when there is none), a suffix minimum over all rows. ``order`` values must be unique.
+
+    The rows are range-partitioned on ``order``; each range takes its own suffix minimum, and the
+    minimum of the ranges after it comes from a table with one row per range.
+    """
+    one = "__all"
+    placed = _placed(df.withColumn(one, F.lit(0)), one, order, ranges)
+    after_here = Window.partitionBy(PART).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.select(*df.columns, PART, F.min(value).over(after_here).alias("__here"))
+    per_range = placed.groupBy(PART).agg(F.min(value).alias("__m"))
+    later_ranges = Window.orderBy(F.col(PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edges = per_range.select(PART, F.min("__m").over(later_ranges).alias("__after"))
+    joined = joined_small(local, edges, [PART])
+    return joined.select(*df.columns, F.least("__here", "__after").alias(out))

@@ -14,6 +14,7 @@ from estrela.functions.casts import cast_problem, failing_columns, lenient_cast
 from estrela.functions.text import title_case
 from estrela.operators.dedup import keep_first
 from estrela.operators.joins import skew_safe_join
+from estrela.operators.running import later_minimum
 from estrela.plans import models
 from estrela.session import checkpoint_root
 from estrela.sinks.tables import ensure_layers, refresh_table
@@ -119,38 +120,18 @@ def reset_ledger(spark: SparkSession) -> None:
     refresh_table(spark.createDataFrame([], "id string, update_id bigint"), OPS_LAYER, LEDGER_TABLE)
 
 
-def late_updates(updates: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+def late_updates(updates: DataFrame, ranges: int | None = None) -> DataFrame:
     """Updates received after some update with a greater ``update_id``, with how far behind they were.
 
     The earliest arrival among greater ids is a suffix minimum over ``update_id`` order. It is computed
-    without a global window: the id range is cut into equal-width ranges holding about ``bucket_rows``
-    updates each (update ids are issued in sequence, so equal widths hold similar counts); each range
-    takes its own suffix minimum, the small table of range minimums takes a suffix minimum of its own,
-    and the two are combined. Every task holds at most one range.
+    without a global window by ``later_minimum``: update ids are range-partitioned, each range takes
+    its own suffix minimum, and a table with one row per range carries the minimum of later ranges.
+    Ranges follow the ids' actual spread, so a burst of dense ids is split like any other.
     """
-    unique = dedup_deliveries(updates).select("update_id", "received_at")
-    spark = updates.sparkSession
-    stats = unique.agg(
-        F.min("update_id").alias("lo"), F.max("update_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["lo"] is None:
-        return spark.createDataFrame([], "update_id bigint, received_at timestamp, lag_seconds bigint")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    ranges = max(1, -(-n // max(1, int(bucket_rows))))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    bucketed = unique.withColumn("bucket", F.floor((F.col("update_id") - F.lit(lo)) / F.lit(width)).cast("long"))
-
-    after_in_bucket = Window.partitionBy("bucket").orderBy(F.col("update_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = bucketed.withColumn("later_local", F.min("received_at").over(after_in_bucket))
-    per_bucket = bucketed.groupBy("bucket").agg(F.min("received_at").alias("bucket_min"))
-    later_buckets = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    bucket_after = per_bucket.select("bucket", F.min("bucket_min").over(later_buckets).alias("later_buckets"))
-    joined = local.join(bucket_after, "bucket", "left")
-    earliest_later = F.least("later_local", "later_buckets")
-    lag = F.floor((F.unix_micros("received_at") - F.unix_micros(earliest_later)) / F.lit(1_000_000))
-    return joined.where(earliest_later < F.col("received_at")).select(
+    unique = dedup_deliveries(updates).select("update_id", "received_at").where(F.col("update_id").isNotNull())
+    with_later = later_minimum(unique, "update_id", "received_at", out="earliest_later", ranges=ranges)
+    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("earliest_later")) / F.lit(1_000_000))
+    return with_later.where(F.col("earliest_later") < F.col("received_at")).select(
         "update_id", "received_at", lag.cast("bigint").alias("lag_seconds")
     )
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from estrela.operators.running import in_order, running_sum
+from estrela.operators.running import in_order, later_minimum, running_sum
 
 
 def _brute_force(rows):
@@ -66,3 +66,18 @@ def test_in_order_without_carried_columns(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2)], "g string, v long")
     got = sorted(tuple(r) for r in in_order(df, "g", "v", ranges=4).collect())
     assert got == [("a", 1, 1, True), ("a", 3, 2, False), ("b", 2, 1, False)]
+
+
+def test_later_minimum_matches_a_scan_from_the_end(spark):
+    # Made-up rows for the test: ids are dense in one burst and sparse elsewhere; some values are null.
+    ids = list(range(0, 40)) + list(range(1000, 1003)) + [10**9 + i for i in range(0, 5000, 7)]
+    rows = [(i, None if i % 13 == 0 else (i * 7919) % 1000) for i in ids]
+    df = spark.createDataFrame(rows, "k long, v long")
+    expected, best = {}, None
+    for k, v in sorted(rows, reverse=True):
+        expected[k] = best
+        if v is not None:
+            best = v if best is None else min(best, v)
+    for ranges in (1, 5, 64):
+        got = {r.k: r.m for r in later_minimum(df, "k", "v", out="m", ranges=ranges).collect()}
+        assert got == expected
