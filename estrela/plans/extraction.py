@@ -119,6 +119,11 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
         fs.delete(path, True)
 
 
+def _resource_folder(resource_id):
+    """Stage folder key of a resource id: never empty, and only hex digits after the prefix."""
+    return F.concat(F.lit("r"), F.hex(resource_id))
+
+
 def _wide(records: DataFrame, key_col: str, key: object, columns: list[str]) -> DataFrame:
     """Rows of one resource or file as all-text columns, from their record maps."""
     one = records.where(F.col(key_col) == F.lit(key))
@@ -155,13 +160,16 @@ def extract_portal_resources(packages: DataFrame, pages: DataFrame, downloads: D
     # the end. Small per-resource metadata drives the writes; the rows stay distributed.
     stage = f"{checkpoint_base(spark)}/extract/stage-{uuid.uuid4().hex}"
     try:
-        portal.datastore_records(plan, pages).select("resource_id", "record").write.partitionBy(
-            "resource_id").parquet(f"{stage}/records")
+        # Folders are named by a hex key of the resource id: an empty id would otherwise be written
+        # as a null partition value.
+        portal.datastore_records(plan, pages).select(
+            "resource_id", "record", _resource_folder(F.col("resource_id")).alias("resource_folder")
+        ).write.partitionBy("resource_folder").parquet(f"{stage}/records")
         files.file_records(file_meta).select("file_id", "row_number", "record").write.partitionBy(
             "file_id").parquet(f"{stage}/files")
         # Explicit schemas keep the partition values as written (no type inference of ids).
-        datastore_records = spark.read.schema("record map<string,string>, resource_id string").parquet(
-            f"{stage}/records")
+        datastore_records = spark.read.schema(
+            "resource_id string, record map<string,string>, resource_folder string").parquet(f"{stage}/records")
         file_records = spark.read.schema("row_number bigint, record map<string,string>, file_id bigint").parquet(
             f"{stage}/files")
         record_columns = {
@@ -176,7 +184,8 @@ def extract_portal_resources(packages: DataFrame, pages: DataFrame, downloads: D
         for r in plan.select("slug", "resource_id", "route").collect():
             if r.route == "datastore":
                 cols = record_columns.get(r.resource_id, [])
-                df = _wide(datastore_records, "resource_id", r.resource_id, cols)
+                one = datastore_records.where(F.col("resource_folder") == _resource_folder(F.lit(r.resource_id)))
+                df = _wide(one, "resource_id", r.resource_id, cols)
             else:
                 file_id = chosen_file.get(r.resource_id)
                 if file_id is None:

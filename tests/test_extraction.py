@@ -4,6 +4,8 @@ import csv
 import glob
 import tempfile
 
+from pyspark.sql import functions as F
+
 from estrela import jobs
 from estrela.plans import extraction
 from estrela.sources import portal
@@ -54,3 +56,17 @@ def test_extraction_lands_one_csv_per_slug(spark, sf01):
                 assert len(records[0]) == row.columns
                 rows += len(records) - 1
         assert rows == row.rows, slug
+
+
+def test_stage_folders_keep_empty_and_unusual_resource_ids(spark, tmp_path):
+    # Made-up staged records for the test: one resource id is empty, others hold a slash and an accent.
+    ids = ["", "x/y", "é"]
+    df = spark.createDataFrame([(rid, {"a": str(i)}) for i, rid in enumerate(ids)],
+                               "resource_id string, record map<string,string>")
+    folder = extraction._resource_folder(F.col("resource_id")).alias("resource_folder")
+    df.select("resource_id", "record", folder).write.partitionBy("resource_folder").parquet(str(tmp_path / "stage"))
+    back = spark.read.schema("resource_id string, record map<string,string>, resource_folder string").parquet(
+        str(tmp_path / "stage"))
+    for i, rid in enumerate(ids):
+        one = back.where(F.col("resource_folder") == extraction._resource_folder(F.lit(rid)))
+        assert [(r.resource_id, r.record) for r in one.collect()] == [(rid, {"a": str(i)})]
