@@ -33,6 +33,8 @@ from estrela.session import checkpoint_root
 ANCHOR = 3
 # Kinds of pieces with one anchor that a task compares by their symbols.
 KINDS_PER_TASK = 3_000
+# Symbols compared at once, unless one anchor has more: what a processor's cache holds.
+COMPARED_BYTES = 1 << 16
 LOW = U(0xFFFFFFFF)
 
 
@@ -113,7 +115,9 @@ def find_passages(docs: DataFrame, alphabet: Alphabet, length: int, compare: Com
     repeated = F.min("doc") < F.max("doc") if earlier_only else F.count(F.lit(1)) > 1
     anchors = cuts.groupBy("anchor").agg(
         repeated.alias("repeated"), F.min("doc").alias("first"), (F.min("piece") < F.max("piece")).alias("mixed"))
-    found = cuts.join(anchors.where("repeated").drop("repeated"), "anchor").checkpoint()
+    # Stored first, so that the join's two sides are plain tables and Spark can split a common anchor.
+    anchors = anchors.where("repeated").drop("repeated").checkpoint()
+    found = cuts.join(anchors, "anchor").checkpoint()
 
     whole = F.struct(F.col("start").alias("low"), (F.col("start") + F.col("n") + (length - 1)).alias("high"))
     alike = found.where("not mixed" + (" and doc > first" if earlier_only else "")).select("doc", whole.alias("span"))
@@ -128,15 +132,22 @@ def find_passages(docs: DataFrame, alphabet: Alphabet, length: int, compare: Com
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, words, cuts_here in zip(batch["doc"], batch["text"], batch["cuts"]):
-                symbols, _ = alphabet.read([words])
-                rows = pd.DataFrame([(c["anchor"], c["piece"], c["common"], symbols[c["start"]:c["start"] + c["n"] + length - 1].tobytes())
-                                     for c in cuts_here], columns=["anchor", "piece", "common", "symbols"])
-                yield rows.assign(doc=doc)
+            for some in in_slices(batch["text"]):
+                part = batch.iloc[some]
+                symbols, offsets = alphabet.read(part["text"].tolist())
+                each = part["start"].str.len().to_numpy()
+                low = np.concatenate(part["start"].tolist()) + np.repeat(offsets[:-1], each)
+                high = low + np.concatenate(part["n"].tolist()) + (length - 1)
+                yield pd.DataFrame({
+                    "anchor": np.concatenate(part["anchor"].tolist()), "piece": np.concatenate(part["piece"].tolist()),
+                    "common": np.concatenate(part["common"].tolist()), "doc": np.repeat(part["doc"].to_numpy(), each),
+                    "symbols": [symbols[i:j].tobytes() for i, j in zip(low, high, strict=True)]})
 
     kind = alphabet.read([None])[0].dtype
-    sampled = docs.join(wanted.groupBy("doc").agg(F.collect_list("cut").alias("cuts")), "doc").mapInPandas(
-        read, "anchor long, piece long, common boolean, symbols binary, doc long").checkpoint()
+    cuts_by_doc = wanted.groupBy("doc").agg(F.collect_list("cut").alias("cuts")).select(
+        "doc", *[F.col(f"cuts.{c}").alias(c) for c in ("anchor", "piece", "start", "n", "common")])
+    sampled = docs.join(cuts_by_doc, "doc").mapInPandas(
+        read, "anchor long, piece long, common boolean, doc long, symbols binary").checkpoint()
 
     def settled(rows: pd.DataFrame) -> pd.DataFrame:
         starts = compare([np.frombuffer(s, kind) for s in rows["symbols"]], rows["anchor"].to_numpy(), rows["doc"].to_numpy())
@@ -147,11 +158,15 @@ def find_passages(docs: DataFrame, alphabet: Alphabet, length: int, compare: Com
     def by_anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame()
         for batch in batches:
-            held = pd.concat([held, batch])
-            ended = (held["anchor"] != held["anchor"].iloc[-1]).to_numpy()
-            if held["symbols"].str.len().sum() > BLOCK and ended.any():
-                yield settled(held[ended])
-                held = held[~ended]
+            held = pd.concat([held, batch], ignore_index=True)
+            # Whole anchors, a few at a time; the last may go on in the next batch.
+            first = np.flatnonzero(held["anchor"].diff().to_numpy() != 0)
+            before = np.cumsum(held["symbols"].str.len().to_numpy())[first] // COMPARED_BYTES
+            edges = [0, *first[1:][np.diff(before) > 0], first[-1]]
+            for low, high in zip(edges, edges[1:]):
+                if high > low:
+                    yield settled(held.iloc[low:high])
+            held = held.iloc[first[-1]:]
         if len(held):
             yield settled(held)
 

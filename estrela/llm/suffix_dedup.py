@@ -19,31 +19,37 @@ from estrela.llm.passages import Alphabet, covered, find_passages
 from estrela.llm.rolling import byte_values, joined_bytes
 
 LENGTH = 200
+# Kinds of pieces around one anchor that a task sorts at once, a few megabytes.
+KINDS_PER_TASK = 20_000
 BYTES = Alphabet(joined_bytes, lambda symbols: byte_values()[symbols])
 
 
-def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """The rank of each pair, equal pairs alike."""
-    both = (high.astype(np.uint64) << np.uint64(32)) | low.astype(np.uint64)
-    order = np.argsort(both)
-    rank = np.empty(len(both), np.int64)
-    rank[order] = np.cumsum(np.concatenate([[0], np.diff(both[order].view(np.int64)) != 0]))
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), np.uint64)
+    rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]])[:len(keys)])
     return rank
 
 
-def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """The place of every suffix in suffix order, judged by its first ``length`` bytes; equals share one.
+def suffix_ranks(text: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+    """The place in suffix order of the suffixes at ``starts``, by their first ``length`` bytes; equals share one.
 
-    The known order for some length gives that for up to twice as many bytes, by sorting pairs. Text
-    ends with zeros as far as need be.
+    The known order for some length gives the order for a few times that length, by sorting the ranks
+    of as many neighbours as fit into one 64-bit key. Text ends with zeros as far as need be.
     """
-    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(length, np.int64)])
-    rank, known = padded, 1
+    rank, known, bits = text.astype(np.uint64), 1, 8
     while known < length:
-        step = min(known, length - known)
-        rank = _ranks(rank, np.concatenate([rank[step:], np.zeros(step, np.int64)]))
-        known += step
-    return rank[:len(text)]
+        reach = min(length, known * (64 // bits))
+        padded = np.concatenate([rank, np.zeros(reach, np.uint64)])
+        keys = np.zeros(len(rank), np.uint64)
+        for at in range(0, reach, known):
+            step = min(at, reach - known)
+            keys = (keys << np.uint64(bits)) | padded[step:step + len(rank)]
+        rank, known = _ranks(keys if reach < length else keys[starts]), reach
+        bits = max(int(rank.max(initial=0)).bit_length(), 1)
+    return rank if length > 1 else rank[starts]
 
 
 def previous_factors(text: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
@@ -52,7 +58,7 @@ def previous_factors(text: np.ndarray, length: int, starts: np.ndarray | None =
     A position that is its own first has no earlier copy of that length.
     """
     starts = np.arange(max(len(text) - length + 1, 0)) if starts is None else starts
-    rank = suffix_ranks(text, length)[starts]
+    rank = suffix_ranks(text, length, starts)
     order = np.argsort(rank, kind="stable")
     begins = np.concatenate([[True], np.diff(rank[order]) != 0])[:len(order)]
     first = np.empty(len(starts), np.int64)
@@ -80,7 +86,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     Strings are judged on the input. Columns: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept`` (bytes, as a cut may fall inside a character). Null texts are empty.
     """
-    spans = find_passages(docs, BYTES, length, lambda p, a, d: _copied(p, a, d, length), keep_first, key, text)
+    spans = find_passages(docs, BYTES, length, lambda p, a, d: _copied(p, a, d, length), keep_first, key, text, KINDS_PER_TASK)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
