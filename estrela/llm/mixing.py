@@ -55,21 +55,26 @@ def copies(rate: Column, *key: Column, seed: int = SEED) -> Column:
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, source: str = "source", key: str = "doc_id") -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, the times that the mix takes each."""
-    joined = joined_small(_keyed(docs, source), targets, [NAME, MISSING], "left")
-    return joined.withColumn("copies", copies(F.col("rate"), F.col(key))).select(
-        *docs.columns, "source_size", "target", "copies")
+    """``docs`` with ``source_size``, ``target`` and ``copies``, the times that the mix takes each.
+
+    Columns of ``docs`` with those names are replaced.
+    """
+    added = ("source_size", "target", "rate")
+    joined = joined_small(_keyed(docs, source), targets.withColumnsRenamed({c: f"__{c}" for c in added}), [NAME, MISSING], "left")
+    return joined.withColumns({"source_size": F.col("__source_size"), "target": F.col("__target"),
+                               "copies": copies(F.col("__rate"), F.col(key))}).select(
+        *[c for c in docs.columns if c not in (*added, "copies")], "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it, with its columns.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; sizes are words. A null text has none and
-    follows its source's rate. Documents without an id share one draw per source text size.
+    follows its source's rate. Documents without an id are drawn by their text.
     """
     targets = source_targets(docs.select("source", word_count("text").alias("size")), weights, share, most)
     names = docs.columns
-    rated = joined_small(_keyed(docs, "source"), targets.select(NAME, MISSING, "rate"), [NAME, MISSING], "left")
-    times = copies(F.col("rate"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    rated = joined_small(_keyed(docs, "source"), targets.select(NAME, MISSING, F.col("rate").alias("__rate")), [NAME, MISSING], "left")
+    times = copies(F.col("__rate"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
     return rated.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1))))).where(
         F.col("__copy") <= times).select(*names)

@@ -31,8 +31,6 @@ from estrela.session import checkpoint_root
 
 # Share of a window's length that an anchor takes.
 ANCHOR = 3
-# Kinds of pieces with one anchor that a task compares by their symbols.
-KINDS_PER_TASK = 3_000
 # Symbols compared at once, unless one anchor has more: what a processor's cache holds.
 COMPARED_BYTES = 1 << 16
 LOW = U(0xFFFFFFFF)
@@ -93,11 +91,11 @@ def in_slices(texts: pd.Series, most: int = 4 * BLOCK) -> Iterator[slice]:
 
 
 def find_passages(docs: DataFrame, alphabet: Alphabet, length: int, compare: Compare, earlier_only: bool,
-                  key: str = "doc_id", text: str = "text", kinds_per_task: int = KINDS_PER_TASK) -> DataFrame:
+                  key: str, text: str, kinds_per_task: int) -> DataFrame:
     """Stretches of documents covered by repeated windows: ``key`` and where they begin and end, ``lows`` and ``highs``.
 
     A window counts if its symbols also start anywhere else or, with ``earlier_only``, in a document
-    with a smaller key. Spans may overlap. Documents without any are left out, as are those with a
+    with a smaller key. ``kinds_per_task`` is how many pieces of one anchor are compared by their symbols. Spans may overlap. Documents without any are left out, as are those with a
     null key. Keys are integers and unique.
     """
     checkpoint_root(docs.sparkSession)

@@ -20,6 +20,8 @@ from estrela.llm.rolling import joined_words
 from estrela.llm.text import byte_words
 
 WINDOW = 50
+# Kinds of pieces around one anchor that one automaton reads.
+KINDS_PER_TASK = 3_000
 WORDS = Alphabet(joined_words, lambda symbols: symbols)
 
 
@@ -100,7 +102,7 @@ def remove_known_passages(docs: DataFrame, window: int = WINDOW, key: str = "doc
     are judged on the input. Columns: ``key``, ``n_words``, ``n_removed`` and ``kept``, the words left,
     joined by one space. Null texts have no words.
     """
-    spans = find_passages(docs, WORDS, window, lambda p, a, d: _known_before(p, a, d, window), True, key, text)
+    spans = find_passages(docs, WORDS, window, lambda p, a, d: _known_before(p, a, d, window), True, key, text, KINDS_PER_TASK)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -68,12 +68,19 @@ def previous_factors(text: np.ndarray, length: int, starts: np.ndarray | None =
     return first
 
 
-def _copied(pieces: list[np.ndarray], anchors: np.ndarray, docs: np.ndarray, length: int) -> list[np.ndarray]:
-    """Which windows of each piece have a copy before or after them."""
+def _copied(pieces: list[np.ndarray], docs: np.ndarray, length: int, keep_first: bool) -> list[np.ndarray]:
+    """Which windows of each piece have a copy before or after them or, with ``keep_first``, in an earlier document.
+
+    Copies have a common anchor, and its pieces stand in the order of their documents.
+    """
     ends = np.cumsum([len(p) for p in pieces])
     starts = np.concatenate([np.arange(e - len(p), e - length + 1) for p, e in zip(pieces, ends, strict=True)])
     first = previous_factors(np.concatenate(pieces), length, starts)
-    copies = np.bincount(first, minlength=ends[-1])[first] > 1
+    if keep_first:
+        doc = np.repeat(docs, [len(p) for p in pieces])
+        copies = doc[first] < doc[starts]
+    else:
+        copies = np.bincount(first, minlength=ends[-1])[first] > 1
     return np.split(copies, np.cumsum([len(p) - length + 1 for p in pieces])[:-1])
 
 
@@ -86,7 +93,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     Strings are judged on the input. Columns: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept`` (bytes, as a cut may fall inside a character). Null texts are empty.
     """
-    spans = find_passages(docs, BYTES, length, lambda p, a, d: _copied(p, a, d, length), keep_first, key, text, KINDS_PER_TASK)
+    spans = find_passages(docs, BYTES, length, lambda p, a, d: _copied(p, d, length, keep_first), keep_first, key, text, KINDS_PER_TASK)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
