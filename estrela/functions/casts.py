@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accepted text forms of the typed award columns.
-INT_PATTERN = r"^-?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Accepted text forms of the typed award columns. \z is the very end: $ would let a line break through.
+INT_PATTERN = r"^-?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 PATTERNS = {"int": INT_PATTERN, "bigint": INT_PATTERN, "double": NUMBER_PATTERN, "date": DATE_PATTERN}
 

@@ -19,13 +19,11 @@ from estrela.operators.joins import hot_keys, hot_keys_by_column, skew_safe_join
 from estrela.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", via: str = "via",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", via: str = "via") -> DataFrame:
     """Label every node with the least node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` links a ``node`` to a shared value ``via``. Two nodes
-    are connected when they share a value, transitively. Raises if ``max_rounds`` pass without
-    reaching the fixed point, rather than returning unfinished labels.
+    are connected when they share a value, transitively. Labels only ever get smaller, so the rounds end.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -38,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     # Nodes with very many values, and values shared by very many nodes, do not change between rounds.
     hot = hot_keys_by_column(links, ["n", "v"])
     hot_nodes, hot_values = hot["n"], hot["v"]
-    for _ in range(max_rounds):
+    while True:
         by_value = skew_safe_join(links, labels, "n", "inner", hot=hot_nodes).groupBy("v").agg(
             F.min("label").alias("vl")
         )
@@ -47,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         )
         moved = labels.join(offered, "n", "left").select(
             "n", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
+        ).checkpoint()  # both sides of the next join read it
         # A large component gives many nodes the same label: that label is a hot key here. Hot
         # labels are read from the stored labels of the previous round, which is a cheap scan; the
         # join is right for any list, and a label that just became hot is caught a round later.
@@ -61,4 +59,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = jumped
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("cluster"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -58,8 +58,10 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left"
     n = max(2, salts or big.sparkSession.sparkContext.defaultParallelism)
     k = F.col(key)
     is_hot = k.isin(*hot) if hot else F.lit(False)
-    # Position-based salt: rows that are exact copies still land on different salts.
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(n))
+    # A salt from the row's own values is the same when a lost task runs again; a row's position may not
+    # be. Spark cannot hash maps.
+    hashable = [c for c, kind in big.dtypes if "map<" not in kind]
+    spread = F.pmod(F.xxhash64(*hashable), F.lit(n))
     salted_big = big.withColumn(SALT, F.when(is_hot | k.isNull(), spread).otherwise(F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
     salted_keyed = keyed.withColumn(SALT, F.explode(copies))

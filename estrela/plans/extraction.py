@@ -29,6 +29,7 @@ from estrela.sources import files, portal
 from estrela.streaming.batch_log import BATCH, BatchLog
 
 LANDED_SCHEMA = StructType([
+    StructField("fetch_id", LongType()),
     StructField("resource_id", StringType()),
     StructField("page_offset", LongType()),
     StructField("row_id", LongType()),
@@ -37,7 +38,7 @@ LANDED_SCHEMA = StructType([
 
 
 def extract_home(spark: SparkSession, name: str, source: str) -> str:
-    digest = hashlib.sha1(f"v1|{source}".encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"v2|{source}".encode()).hexdigest()[:12]
     return f"{checkpoint_base(spark)}/extract/{name}-{digest}"
 
 
@@ -48,7 +49,9 @@ def _next_batch_id(log: BatchLog) -> int:
 
 def land_pages(routed: DataFrame, pages: DataFrame, home: str, pages_per_batch: int = 1024,
                stop_after_batches: int | None = None) -> BatchLog:
-    """Land the records of datastore-routed resources, batch by batch, skipping pages already landed.
+    """Land the records of datastore-routed resources, batch by batch, skipping responses already landed.
+
+    A page fetched again since it landed is landed anew, and its latest response counts.
 
     Pages are numbered per resource in offset order; batch ``b`` lands pages ``b * pages_per_batch`` up
     to the next multiple, for every resource at once. A page whose latest response is an error fails
@@ -59,8 +62,8 @@ def land_pages(routed: DataFrame, pages: DataFrame, home: str, pages_per_batch:
     log = BatchLog(spark, f"{home}/landed", LANDED_SCHEMA)
     resources = routed.where(F.col("route") == "datastore").select("resource_id").distinct()
     kept = portal.latest_pages(pages, keep_body=False).join(resources, "resource_id", "left_semi")
-    done = log.read().select("resource_id", "page_offset").distinct()
-    todo = kept.join(done, ["resource_id", "page_offset"], "left_anti")
+    done = log.read().where(F.col("row_id").isNull()).select("fetch_id")
+    todo = kept.join(done, "fetch_id", "left_anti")
     ordered = in_order(todo.select("fetch_id", "resource_id", "page_offset", "ok"), "resource_id", "page_offset")
     planned = ordered.select(
         "fetch_id", "resource_id", "page_offset", "ok",
@@ -80,8 +83,9 @@ def land_pages(routed: DataFrame, pages: DataFrame, home: str, pages_per_batch:
             break
         these = planned.where(F.col("step") == step).select("fetch_id", "resource_id", "page_offset")
         bodies = pages.select("fetch_id", "body").join(these, "fetch_id")
-        records = portal.page_records(bodies).select("resource_id", "page_offset", "row_id", "record")
-        markers = these.select("resource_id", "page_offset", F.lit(None).cast("long").alias("row_id"),
+        records = portal.page_records(bodies).join(these, ["resource_id", "page_offset"]).select(
+            "fetch_id", "resource_id", "page_offset", "row_id", "record")
+        markers = these.select("fetch_id", "resource_id", "page_offset", F.lit(None).cast("long").alias("row_id"),
                                F.lit(None).cast("map<string,string>").alias("record"))
         log.append(batch_id, records.unionByName(markers))
         batch_id += 1
@@ -89,8 +93,11 @@ def land_pages(routed: DataFrame, pages: DataFrame, home: str, pages_per_batch:
 
 
 def landed_records(log: BatchLog) -> DataFrame:
-    """Each landed record once; when pages overlap, the record from the larger offset."""
-    records = log.read().where(F.col("row_id").isNotNull())
+    """Each record of the response landed last for its page; when pages overlap, from the larger offset."""
+    landed = log.read()
+    last = landed.where(F.col("row_id").isNull()).groupBy("resource_id", "page_offset").agg(
+        F.max_by("fetch_id", BATCH).alias("fetch_id"))
+    records = landed.where(F.col("row_id").isNotNull()).join(last.select("fetch_id"), "fetch_id", "left_semi")
     once = keep_first(records, ["resource_id", "row_id"], [F.col("page_offset").desc()])
     return once.select("resource_id", "row_id", "record")
 

@@ -81,9 +81,9 @@ def edited(name: Column, seed: Column) -> Column:
     """A deterministic near-miss of ``name``, chosen by ``seed``: drop, swap, initial or connective."""
     n = F.length(name)
     pos = (F.pmod(F.shiftright(seed, 8), F.greatest(n - 1, F.lit(1))) + 1).cast("int")
-    dropped = F.concat(name.substr(F.lit(1), pos - 1), name.substr(pos + 1, F.lit(1 << 20)))
+    dropped = F.concat(name.substr(F.lit(1), pos - 1), name.substr(pos + 1, n))
     swapped = F.concat(name.substr(F.lit(1), pos - 1), name.substr(pos + 1, F.lit(1)), name.substr(pos, F.lit(1)),
-                       name.substr(pos + 2, F.lit(1 << 20)))
+                       name.substr(pos + 2, n))
     tokens = F.split(name, " ")
     middle = F.transform(tokens, lambda t, i: F.when((i > 0) & (i < F.size(tokens) - 1), F.substring(t, 1, 1))
                          .otherwise(t))

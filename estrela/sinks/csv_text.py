@@ -36,7 +36,11 @@ def write_csv_text(df: DataFrame, root: str, slug: str) -> int:
     The row count is taken from ``df`` itself (cheap when it is a Parquet scan or checkpointed).
     """
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path(root, slug))
+    options = CSV_OPTIONS
+    if len(df.columns) == 1:
+        # An empty row of a one-column table would be a blank line, which readers skip.
+        text, options = text.fillna(""), CSV_OPTIONS | {"emptyValue": '""'}
+    text.write.mode("overwrite").options(**options).csv(csv_path(root, slug))
     return df.count()
 
 

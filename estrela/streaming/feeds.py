@@ -37,11 +37,15 @@ def stream_paths(spark: SparkSession, name: str, source_dir: str, pattern: str)
 
 def read_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of ``source_dir`` whose names match ``pattern``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """New Parquet files of ``source_dir`` under the names that match ``pattern``, as a stream.
+
+    A name may be a file, or a folder that holds a table's part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # In braces a plain name is a pattern too; Spark takes a path without one for a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

@@ -1,13 +1,17 @@
 """Resumable page extraction and the whole extraction run."""
 
 import csv
+import datetime as dt
 import glob
+import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from estrela import jobs
 from estrela.plans import extraction
+from estrela.sinks.csv_text import read_csv_back, write_csv_text
 from estrela.sources import portal
 
 
@@ -70,3 +74,34 @@ def test_stage_folders_keep_empty_and_unusual_resource_ids(spark, tmp_path):
     for i, rid in enumerate(ids):
         one = back.where(F.col("resource_folder") == extraction._resource_folder(F.lit(rid)))
         assert [(r.resource_id, r.record) for r in one.collect()] == [(rid, {"a": str(i)})]
+
+
+def test_a_page_fetched_again_between_runs_is_replaced(spark):
+    # Made-up responses for the test: the second fetch of the page changes a record and adds one.
+    def page(fetch_id, minute, records):
+        body = json.dumps({"success": True, "result": {"total": 2, "records": records}})
+        return (fetch_id, "r", 0, 10, dt.datetime(2025, 1, 1, 0, minute), 200, "application/json", body)
+
+    schema = ("fetch_id long, resource_id string, page_offset long, page_limit int, fetched_at timestamp, "
+              "http_status int, content_type string, body string")
+    first, second = page(9, 1, [{"_id": 1, "a": "old"}]), page(3, 2, [{"_id": 1, "a": "new"}, {"_id": 2, "a": "more"}])
+    routed = spark.createDataFrame([("r", "datastore")], "resource_id string, route string")
+    home = tempfile.mkdtemp(prefix="extract-")
+    extraction.land_pages(routed, spark.createDataFrame([first], schema), home)
+    both = spark.createDataFrame([first, second], schema)
+    log = extraction.land_pages(routed, both, home)
+    assert landed_map(extraction.landed_records(log)) == landed_map(portal.datastore_records(routed, both))
+    assert len(landed_map(extraction.landed_records(log))) == 2
+
+
+def test_a_record_without_an_id_fails_by_name(spark):
+    pages = spark.createDataFrame([("r7", 40, '{"success": true, "result": {"records": [{"a": 1}]}}')],
+                                  "resource_id string, page_offset long, body string")
+    with pytest.raises(Exception, match="resource r7, page offset 40"):
+        portal.page_records(pages).collect()
+
+
+def test_one_column_tables_keep_their_empty_rows(spark, tmp_path):
+    rows = spark.createDataFrame([("x",), ("",), (None,)], "only string")
+    assert write_csv_text(rows, str(tmp_path), "t") == 3
+    assert sorted(r["only"] or "" for r in read_csv_back(spark, str(tmp_path), "t").collect()) == ["", "", "x"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from estrela.operators.joins import hot_keys, hot_keys_by_column, skew_safe_left_join
+from estrela.operators.joins import hot_keys, hot_keys_by_column, skew_safe_join, skew_safe_left_join
 
 
 def test_matches_plain_left_join_with_hot_and_null_keys(spark):
@@ -32,3 +32,11 @@ def test_hot_keys_of_several_columns_in_one_pass(spark):
     hot = hot_keys_by_column(df, ["k1", "k2"], support=0.2)
     assert "a" in hot["k1"] and 7 in hot["k2"]
     assert None not in hot["k2"]
+
+
+def test_salts_do_not_depend_on_row_order(spark):
+    rows = spark.range(2_000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
+    keyed = spark.createDataFrame([(1, "x")], "k int, name string")
+    joined = skew_safe_join(rows, keyed, "k", hot=[1], salts=8)
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert "monotonically_increasing_id" not in plan and joined.count() == 2_000

@@ -86,3 +86,10 @@ def test_page_ingest_latest_response_wins(spark, sf01):
     assert set(got) == set(expected)
     for key, amount in expected.items():
         assert got[key].get("valortotalprevisto") == amount
+
+
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/award_updates.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "award_updates.parquet"))
+    whole, parts = (feeds.daily_update_counts_stream(spark, d, "award_updates.parquet", table.schema) for d in (sf001, str(tmp_path)))
+    assert whole.count() > 0 and sorted(whole.collect()) == sorted(parts.collect())
