@@ -11,7 +11,9 @@ are simply run again, and any storage that Spark writes to will do.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,17 +82,20 @@ class WordEncoder:
     SPACES = regex.compile(r"\s\s|^\s|\s$")
 
     def __init__(self, path: str):
+        # Spark runs a task on every core; threads of the library's own would only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.type = np.dtype(self.code)
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         new = [w for w in words if w not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, self.type).tobytes()
+        found = self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)
+        known.update((word, array(self.code, f.ids).tobytes()) for word, f in zip(new, found, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
