@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.session import checkpoint_root
+
 # Words that name groups of people; each is swapped for the next one in the list.
 IDENTITY_TERMS = ("women", "men", "muslims", "christians", "jews", "hindus", "gay", "straight", "black", "white",
                   "asian", "latino", "immigrants", "natives", "disabled", "elderly", "frauen", "männer", "femmes",
@@ -118,7 +120,7 @@ def fit(texts: Sequence[Sequence[int]], labels: np.ndarray, terms: Sequence[str]
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (null: skipped).
 
-    Only the sampled ids are broadcast, and only word hashes reach the driver.
+    Only the sampled ids are broadcast, and only hashes of words that tell the labels apart reach the driver.
     """
     sample = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -127,9 +129,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "words": [word_hashes(t) for t in batch["text"]]})
 
+    checkpoint_root(docs.sparkSession)
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text").mapInPandas(
-        hashed, "toxic int, words array<long>").toPandas()
-    return fit(found["words"].tolist(), found["toxic"].to_numpy())
+        hashed, "toxic int, words array<long>").checkpoint()
+    # Only words that ``fit`` would keep: most stand in a text or two.
+    share = min(max(found.agg(F.avg("toxic")).first()[0] or 0.0, 1e-4), 1 - 1e-4)
+    counts = found.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
+    unusual = F.abs(F.col("toxic") - F.col("n") * share) >= LEAST_DEVIATION * F.sqrt(F.col("n") * (share * (1 - share)))
+    telling = counts.where(((F.col("n") >= LEAST_TEXTS) & unusual) | F.col("word").isin([_hash(t) for t in IDENTITY_TERMS]))
+    words = telling.select("word").toPandas()["word"].to_numpy(np.int64)
+
+    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(words=[w[np.isin(w, words)] for w in batch["words"]])
+
+    texts = found.mapInPandas(kept, found.schema).toPandas()
+    return fit(texts["words"].tolist(), texts["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
