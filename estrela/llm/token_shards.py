@@ -12,10 +12,12 @@ are simply run again, and any storage that Spark writes to will do.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ from estrela.operators.joins import joined_small
 
 # A block closes once it holds so many ids.
 BLOCK_IDS = 1_000_000
-# Encodings of words kept by a task; beyond that it starts afresh.
-CACHED_WORDS = 400_000
+# Encodings of words kept by a worker process, about 250 MB; beyond that it starts afresh.
+CACHED_WORDS = 1_000_000
 BLOCK_SCHEMA = "part int, block int, keys binary, n_docs int, n_ids long, width int, ids binary, low_bits int, low binary, high binary"
 
 
@@ -107,6 +109,18 @@ class WordEncoder:
         return [self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:])) for words in cut]
 
 
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, with all words that its earlier tasks have encoded.
+
+    Python workers run many tasks, but functions sent to them start each one with fresh globals. What is to
+    last therefore lives in a module of its own.
+    """
+    kept = sys.modules.setdefault("estrela_worker_encoders", ModuleType("estrela_worker_encoders")).__dict__
+    if path not in kept:
+        kept[path] = WordEncoder(path)
+    return kept[path]
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Tokenize every whole text and write the blocks to ``path``, in ascending order of ``key``.
 
@@ -115,7 +129,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     null; rows with equal keys stay next to each other.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         end = np.array([end_id], encoder.type).tobytes()
         part, number = TaskContext.get().partitionId(), 0
         keys, parts, size = [], [], 0
