@@ -84,6 +84,16 @@ def refresh_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.refresh_gold_report(spark)
 
 
+def refresh_silver_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild only silver from the raw view.
+
+    Bronze and the view over it are first published from the landed awards; the refresh itself only
+    reads the view.
+    """
+    raw_awards(spark, tables_dir)
+    return warehouse.refresh_silver_report(spark)
+
+
 def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse, then list each published object with its kind and column count."""
     warehouse.build_warehouse(spark, _awards(spark, tables_dir))
@@ -242,6 +252,17 @@ def holders_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, models.dim_holders(merged), *warehouse.GOLD_HOLDERS)
 
 
+def silver_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver rows before and after each update that the feed's merge applies, written as a table."""
+    changes = updates.silver_changes(_silver(spark, tables_dir), updates.latest_valid(_updates(spark, tables_dir)))
+    return _publish(spark, changes, updates.OPS_LAYER, "silver_change_log")
+
+
+def totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly award totals as they were known at the end of each month, before later corrections."""
+    return updates.totals_as_known(_silver(spark, tables_dir), _updates(spark, tables_dir))
+
+
 def institution_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     institutions = models.dim_institutions(_silver(spark, tables_dir))
     return updates.institution_history(institutions, _updates(spark, tables_dir))

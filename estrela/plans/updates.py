@@ -115,11 +115,75 @@ def merge_into_silver(spark: SparkSession, updates: DataFrame, layer: str = "sil
 
 
 def reset_ledger(spark: SparkSession) -> None:
-    """Forget applied updates; used when silver is rebuilt from bronze."""
+    """Forget applied updates, as silver rebuilt from the landed awards holds none of them."""
     ensure_layers(spark, [OPS_LAYER])
     refresh_table(spark.createDataFrame([], "id string, update_id bigint"), OPS_LAYER, LEDGER_TABLE)
 
 
+def silver_changes(silver: DataFrame, latest: DataFrame) -> DataFrame:
+    """The silver rows that merging ``latest`` (see ``latest_valid``) takes away and puts in their place.
+
+    Columns: ``update_id``, ``side`` ('before' or 'after') and the silver columns. Silver without the
+    'before' rows and with the 'after' rows is the merged table. An id whose only row equals its
+    update is left out, as nothing changes for it.
+    """
+    checkpoint_root(silver.sparkSession)
+    latest = latest.checkpoint()
+    replacing = latest.select("id", "update_id", *[F.col(c).alias(f"new_{c}") for c in models.SILVER_COLUMNS[1:]])
+    same = F.lit(True)
+    for c in models.SILVER_COLUMNS[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"new_{c}"))
+    replaced = skew_safe_join(silver, replacing, "id", "inner").select(
+        "update_id", *models.SILVER_COLUMNS, same.alias("same")).checkpoint()
+    unchanged = replaced.groupBy("update_id").agg(F.count(F.lit(1)).alias("n"), F.every("same").alias("same")).where(
+        (F.col("n") == 1) & F.col("same")).select("update_id")
+    columns = ["update_id", "side", *models.SILVER_COLUMNS]
+    before = replaced.withColumn("side", F.lit("before")).select(*columns)
+    after = latest.withColumn("side", F.lit("after")).select(*columns)
+    return skew_safe_join(before.unionByName(after), unchanged, "update_id", "left_anti")
+
+
+def _month(timestamp: str) -> Column:
+    """Months since year 0 of a timestamp's UTC day, whatever the session's time zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def totals_as_known(silver: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rows and planned amounts per year as silver stood at the end of each month of the update feed.
+
+    Columns: ``known_in`` ('YYYY-MM'), ``ano``, ``awards`` and ``total_amount``. Every row of silver and
+    every update holds from one month to another: until the first month in which a greater valid
+    update of its id is there. Rows are summed per such stretch of months first, so only a small
+    table is spread over the months. An id has at most one row per month before its updates are
+    ordered, however many it gets.
+    """
+    month = _month("received_at")
+    first, last = updates.agg(F.min(month), F.max(month)).first()
+    if first is None:
+        return silver.sparkSession.createDataFrame([], "known_in string, ano int, awards bigint, total_amount double")
+    kinds = {f.target: lenient_cast(f.source, f.type) for f in models.SILVER_FIELDS}
+    values = F.struct(kinds["ano"].alias("ano"), kinds["valortotalprevisto"].alias("amount"))
+    newest = updates.where(F.col("_id").isNotNull() & is_valid()).groupBy(F.col("_id").alias("id"), month.alias("since")).agg(
+        F.max("update_id").alias("update_id"), F.max_by(values, "update_id").alias("v"))
+    by_month = Window.partitionBy("id").orderBy("since")
+    earlier = F.max("update_id").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    winning = newest.withColumn("earlier", earlier).where("earlier is null or update_id > earlier").withColumn(
+        "until", F.lead("since", 1, last + 1).over(by_month))
+    checkpoint_root(silver.sparkSession)
+    winning = winning.select("id", "since", "until", "v.ano", "v.amount", F.col("earlier").isNull().alias("is_first")).checkpoint()
+
+    replaced = winning.where("is_first").select("id", F.col("since").alias("until"))
+    landed = skew_safe_join(silver.select("id", "ano", F.col("valortotalprevisto").alias("amount")), replaced, "id").select(
+        F.lit(first).alias("since"), F.coalesce("until", F.lit(last + 1)).alias("until"), "ano", "amount")
+    stretches = landed.unionByName(winning.select("since", "until", "ano", "amount")).where("until > since").groupBy(
+        "since", "until", "ano").agg(F.count(F.lit(1)).alias("awards"), F.sum("amount").alias("amount"))
+    monthly = stretches.withColumn("m", F.explode(F.sequence(F.col("since"), F.col("until") - 1))).groupBy("m", "ano").agg(
+        F.sum("awards").alias("awards"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
+    known_in = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1)
+    return monthly.select(known_in.alias("known_in"), "ano", "awards", "total_amount")
+
+
 def late_updates(updates: DataFrame, ranges: int | None = None) -> DataFrame:
     """Updates received after some update with a greater ``update_id``, with how far behind they were.
 

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estrela.plans import models
+from estrela.plans import models, updates
 from estrela.sinks.tables import (
     Written,
     catalogue_objects,
@@ -47,6 +47,18 @@ def publish_raw_view(spark: SparkSession) -> DataFrame:
     return publish_view(spark, RAW[0], RAW[1], BRONZE[0], BRONZE[1])
 
 
+def refresh_silver(spark: SparkSession, root: str | None = None) -> Written:
+    """Replace the silver table by what the raw view gives now; no other layer is touched.
+
+    A value that does not cast fails the refresh and leaves the earlier silver table in place. The new
+    table holds no updates, so the record of applied ones is cleared and they can be merged again.
+    """
+    ensure_layers(spark, ["silver"])
+    written = refresh_table(models.silver_awards(spark.table(".".join(RAW))), *SILVER, root)
+    updates.reset_ledger(spark)
+    return written
+
+
 def refresh_gold(spark: SparkSession, silver: DataFrame, root: str | None = None) -> list[Written]:
     """Rebuild the four gold tables from ``silver`` in fixed order, stopping at the first failure.
 
@@ -100,6 +112,12 @@ def refresh_gold_report(spark: SparkSession, root: str | None = None) -> DataFra
     return spark.createDataFrame([(w.table_name, w.rows) for w in written], "table_name string, rows bigint")
 
 
+def refresh_silver_report(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Rebuild only silver from the existing raw view; one row with the table's name and rows written."""
+    written = refresh_silver(spark, root)
+    return spark.createDataFrame([(written.table_name, written.rows)], "table_name string, rows bigint")
+
+
 WAREHOUSE_OBJECTS = [BRONZE, RAW, SILVER, GOLD_FACT, GOLD_HOLDERS, GOLD_INSTITUTIONS, GOLD_CALENDAR]
 
 

@@ -59,6 +59,9 @@ CASES = [
     (jobs.build_warehouse, "build_warehouse"),
     (jobs.refresh_gold_layer, "refresh_gold_layer"),
     (jobs.publish_layers, "publish_layers"),
+    (jobs.refresh_silver_layer, "refresh_silver_layer"),
+    (jobs.silver_change_log, "silver_change_log"),
+    (jobs.totals_as_known, "totals_as_known"),
     (jobs.daily_update_counts_stream, "daily_update_counts_stream"),
     (jobs.stream_updates_to_silver, "stream_updates_to_silver"),
 ]
