@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.rolling import BLOCK, Stretches, U
-from estrela.operators.joins import joined_small
+from estrela.operators.joins import joined_small, skew_safe_join
 from estrela.session import checkpoint_root
 
 # Share of a window's length that an anchor takes.
@@ -187,7 +187,8 @@ def find_passages(docs: DataFrame, alphabet: Alphabet, length: int, compare: Com
     copied = F.col("doc") > F.col("first") if earlier_only else F.col("times") > 1
     inner = F.transform("parts", lambda p: F.struct(
         (F.col("start") + p["low"]).alias("low"), (F.col("start") + p["high"]).alias("high")))
-    edges = mixed.join(known, "piece").select("doc", F.explode(F.when(copied, F.array(whole)).otherwise(inner)).alias("span"))
+    # A piece of a very common passage stands in a large share of all rows.
+    edges = skew_safe_join(mixed, known, "piece", "inner").select("doc", F.explode(F.when(copied, F.array(whole)).otherwise(inner)).alias("span"))
     spans = alike.unionByName(edges).groupBy(F.col("doc").alias(key)).agg(F.collect_list("span").alias("spans"))
     return spans.select(key, F.col("spans.low").alias("lows"), F.col("spans.high").alias("highs"))
 
