@@ -8,9 +8,9 @@ one. Each place of the signature keeps its earliest point. Two signatures agree
 probability equal to the weighted Jaccard similarity of their bags.
 
 Signatures are cut into bands. Texts with a common band are compared by their whole bags, and
-links of at least the wanted similarity are followed to groups. A bucket of a few texts is compared in
-full. A larger one is compared with its first text, and is cut up by further bands, until the parts
-are small or hold texts that agree in so much that the first one stands for all.
+links of at least the wanted similarity are followed to groups. Texts are first compared with the least
+text of their buckets, which forms most groups cheaply. Then all texts that share a bucket but are not
+in one group yet are compared with each other, large buckets as blocks of texts against blocks.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # With 30 bands of 5 places, two texts of similarity 0.8 share none once in 150,000 times.
 BANDS, PLACES = 30, 5
-# Buckets of up to so many texts are compared in full.
-SMALL_BUCKET = 12
-# A large bucket is cut up by each of so many further bands.
-FURTHER_BANDS = 8
+# In so many of the bands, texts are first compared with the least text of their bucket.
+FIRST_BANDS = 15
+# Buckets of up to so many texts are compared as pairs, larger ones in blocks of about so many texts.
+SMALL_BUCKET, BLOCK = 12, 256
 
 
 def shingle_bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,27 +110,79 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(both / max(len(a) + len(b) - both, 1))
 
 
-def _pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` to compare, from rows of ``bucket`` and ``node``; and the rows of large buckets."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first")).where("size > 1")
-    sized = members.join(sizes, "bucket")
-    small = sized.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    every = F.flatten(F.transform("nodes", lambda a: F.transform(
-        F.filter("nodes", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    large = sized.where(F.col("size") > SMALL_BUCKET)
-    with_first = large.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    return small.select(F.explode(every).alias("p")).select("p.a", "p.b").unionByName(with_first), large.select("bucket", "node")
+def links_between(left: list[np.ndarray], right: list[np.ndarray], left_groups: np.ndarray, right_groups: np.ndarray,
+                  least: float) -> list[tuple[int, int]]:
+    """Pairs of groups to join because a bag on the left and one on the right are similar.
 
-
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Distinct pairs of texts that may be similar, from ``node`` and the array ``bands``."""
-    numbered = bands.select("node", F.posexplode("bands").alias("at", "bucket"))
-    pairs, large = _pairs(numbered.select("bucket", "node"))
-    further = F.array(*[F.element_at("bands", ((F.col("at") + k) % BANDS + 1).cast("int")) for k in range(1, FURTHER_BANDS + 1)])
-    cut = bands.select("node", "bands", F.posexplode("bands").alias("at", "bucket")).select("bucket", "node", further.alias("more"))
-    finer = large.join(cut, ["bucket", "node"]).select(
-        "node", F.explode(F.transform("more", lambda m: F.xxhash64("bucket", m))).alias("bucket"))
-    return pairs.unionByName(_pairs(finer)[0]).distinct()
+    Bags of one group, or of groups that earlier pairs join, are not compared.
+    """
+    def numbered(bag: np.ndarray) -> np.ndarray:
+        # Equal items are numbered, so that two bags have as many in common as two sets.
+        bag = np.sort(bag).astype(U)
+        return (bag << U(32)) | (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(U)
+
+    names, group = np.unique(np.concatenate([left_groups, right_groups]), return_inverse=True)
+    sizes = np.array([len(b) for b in right])
+    items, item = np.unique(np.concatenate([numbered(b) for b in right]), return_inverse=True)
+    starts, links = np.cumsum(sizes) - sizes, []
+    for i, bag in enumerate(left):
+        others = group[len(left):] != group[i]
+        if not others.any():
+            continue
+        held = np.zeros(len(items), bool)
+        held[np.intersect1d(items, numbered(bag), assume_unique=True, return_indices=True)[1]] = True
+        both = np.add.reduceat(held[item], starts, dtype=np.int64)
+        for g in np.unique(group[len(left):][others & (both / (len(bag) + sizes - both) >= least)]):
+            links.append((int(names[group[i]]), int(names[g])))
+            group[group == g] = group[i]
+    return links
+
+
+def first_pairs(bands: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of the least text in a bucket and another one there, from ``node`` and ``bands``."""
+    members = bands.select("node", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    return members.join(shared, "bucket").where("node > a").select("a", F.col("node").alias("b")).distinct()
+
+
+def open_members(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, ``cluster`` and ``size`` for the texts in buckets that hold more than one group."""
+    members = joined_small(bands, groups, "node", "left").select(
+        "node", F.coalesce("cluster", "node").alias("cluster"), F.explode("bands").alias("bucket"))
+    mixed_buckets = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high")
+    return members.join(mixed_buckets.select("bucket", "size"), "bucket")
+
+
+def small_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of texts in a small bucket and in different groups."""
+    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(
+        F.collect_list(F.struct("node", "cluster")).alias("texts"))
+    every = F.flatten(F.transform("texts", lambda a: F.transform(
+        F.filter("texts", lambda b: (b["node"] > a["node"]) & (b["cluster"] != a["cluster"])),
+        lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))))
+    return small.select(F.explode(every).alias("p")).select("p.a", "p.b").distinct()
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """``node`` and ``cluster`` of the texts of large buckets for each pair of blocks to compare, ``task``, on its ``side``.
+
+    A group too large for a block has blocks of its own, which are not compared with each other.
+    """
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    counts = large.groupBy("bucket", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    rest = counts.groupBy("bucket").agg(F.sum(F.when(F.col("n") <= BLOCK, F.col("n")).otherwise(0)).alias("rest"))
+    alone = F.col("n") > BLOCK
+    part = lambda key, n: F.pmod(F.xxhash64(key, F.lit(1)), F.ceil(F.greatest(F.col(n), F.lit(1)) / BLOCK))
+    dealt = large.join(counts, ["bucket", "cluster"]).join(rest, "bucket").select(
+        "bucket", "node", "cluster", F.when(alone, F.col("cluster")).alias("whole"),
+        F.when(alone, part("node", "n")).otherwise(part("cluster", "rest")).alias("part")).withColumn(
+        "block", F.xxhash64(F.col("whole").isNull(), "whole", "part")).checkpoint()
+    blocks = dealt.select("bucket", "block", "whole").distinct()
+    other = blocks.select("bucket", F.col("block").alias("block_b"), F.col("whole").alias("whole_b"))
+    tasks = blocks.join(other, "bucket").where("block <= block_b and coalesce(whole != whole_b, true)").select(
+        "bucket", F.xxhash64("bucket", "block", "block_b").alias("task"), F.posexplode(F.array("block", "block_b")).alias("side", "block"))
+    return dealt.join(tasks, ["bucket", "block"]).select("task", "side", "node", "cluster")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -150,7 +202,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", least: float = SI
 
     bands = texts.mapInPandas(sign, "node long, bands array<long>").where("bands is not null").groupBy("node").agg(
         F.first("bands").alias("bands")).checkpoint()
-    pairs = candidate_pairs(bands).checkpoint()
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,9 +211,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", least: float = SI
                 bags = np.split(items, np.cumsum(np.bincount(row, count, some.stop - some.start).astype(np.int64))[:-1])
                 yield pd.DataFrame({"node": batch["node"].iloc[some], "bag": [b.tobytes() for b in bags]})
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bags = joined_small(texts, nodes, "node", "left_semi").mapInPandas(collect, "node long, bag binary").groupBy("node").agg(
-        F.first("bag").alias("bag")).checkpoint()
+    def bags_of(nodes: DataFrame) -> DataFrame:
+        return joined_small(texts, nodes.distinct(), "node", "left_semi").mapInPandas(collect, "node long, bag binary").groupBy(
+            "node").agg(F.first("bag").alias("bag")).checkpoint()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,11 +221,28 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", least: float = SI
                      for x, y in zip(batch["bag_a"], batch["bag_b"])]
             yield batch.loc[alike, ["a", "b"]]
 
-    with_a = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
-    links = with_a.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b").mapInPandas(
-        compare, "a long, b long").checkpoint()
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("via"))
-    return connected_components(ends.select("node").distinct(), ends)
+    def similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+        with_a = pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
+        return with_a.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b").mapInPandas(
+            compare, "a long, b long")
+
+    def compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+        sides = [rows[rows["side"] == k] for k in (0, 1)]
+        bags = [[np.frombuffer(b, np.uint32) for b in side["bag"]] for side in sides]
+        return pd.DataFrame(links_between(*bags, *[side["cluster"].to_numpy() for side in sides], least), columns=["a", "b"], dtype="int64")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("via"))
+        return connected_components(ends.select("node").distinct(), ends)
+
+    pairs = first_pairs(bands).checkpoint()
+    groups = grouped(similar(pairs, bags_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))).checkpoint())
+    members = open_members(bands, groups).checkpoint()
+    bags = bags_of(members.select("node"))
+    in_blocks = block_pairs(members).join(bags, "node").groupBy("task").applyInPandas(compare_blocks, "a long, b long")
+    # A group's name is its least text, so links between texts and between groups go together.
+    known = groups.select(F.col("cluster").alias("a"), F.col("node").alias("b")).where("a < b")
+    return grouped(known.unionByName(similar(small_pairs(members), bags)).unionByName(in_blocks).checkpoint())
 
 
 def text_key(text: str):

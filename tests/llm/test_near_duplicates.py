@@ -49,6 +49,23 @@ def test_groups_hold_every_link(spark):
     assert sorted(group[r["doc_id"]] for r in kept.collect()) == sorted(set(group))
 
 
+def test_copies_that_are_only_like_their_original_are_grouped(spark):
+    """Made-up texts: 1,000 copies, each about 0.85 like the original and about 0.73 like each other."""
+    rng = random.Random(4)
+    original = [f"w{k}" for k in range(300)]
+    texts = [" ".join(original)]
+    for i in range(1_000):
+        words = list(original)
+        for k in range(5):
+            words[60 * k + rng.randrange(5, 50)] = f"new{i}-{k}"
+        texts.append(" ".join(words))
+    bags = [shingles(t) for t in texts]
+    assert all(alike(bags[0], b) for b in bags)
+    assert sum(alike(bags[i], bags[i + 1]) for i in range(1, 1_000)) < 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["group_id"], r["group_size"]) for r in near_duplicates.label_groups(docs).collect()} == {(0, 1_001)}
+
+
 def test_signatures_estimate_weighted_similarity():
     errors = []
     for k in range(60):
