@@ -9,6 +9,7 @@ named in many toxic texts therefore gets no weight of its own, and neutral menti
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -56,14 +57,33 @@ def word_hashes(text: str | None) -> list[int]:
 
     Beginnings of ``STEMS`` characters let an inflected word share the weight of its stem.
     """
-    words = set(WORDS.findall(text.lower())) if text else ()
-    stems = {f"{w[:n]}*" for n in STEMS for w in words if len(w) > n}
-    return [_hash(w) for w in (*words, *stems)]
+    return [_hash(w) for w in _with_stems(_words(text))]
 
 
-def fit(texts: Sequence[Sequence[int]], labels: np.ndarray, terms: Sequence[str] = IDENTITY_TERMS,
+def _words(text: str | None) -> set[str]:
+    return set(WORDS.findall(text.lower())) if text else set()
+
+
+def _with_stems(words: set[str]) -> set[str]:
+    return words | {f"{w[:n]}*" for n in STEMS for w in words if len(w) > n}
+
+
+def mention_swaps(text: str | None, terms: Sequence[str] = IDENTITY_TERMS) -> list[list[int]]:
+    """What changes in ``word_hashes`` when a mentioned group is swapped for the next one in ``terms``.
+
+    Two lists for each group mentioned: the hashes that go and those that come.
+    """
+    words, changes = _words(text), []
+    for term, other in zip(terms, (*terms[1:], terms[0]), strict=True):
+        if term in words:
+            before, after = _with_stems(words), _with_stems(words - {term} | {other})
+            changes += [[_hash(w) for w in before - after], [_hash(w) for w in after - before]]
+    return changes
+
+
+def fit(texts: Sequence[Sequence[int]], labels: np.ndarray, swaps: Sequence[Sequence[Sequence[int]]] = (),
         swap_penalty: float = 1.0, sparsity: float = 1e-4, steps: int = 300) -> ToxicityModel:
-    """Train on word hashes per text and labels of 0 and 1.
+    """Train on word hashes per text, labels of 0 and 1, and the ``mention_swaps`` of each text.
 
     Accelerated proximal gradient on the mean log-loss, ``sparsity`` times the absolute weights, and
     ``swap_penalty`` times the mean squared change of score under a swapped group mention. With only
@@ -73,21 +93,25 @@ def fit(texts: Sequence[Sequence[int]], labels: np.ndarray, terms: Sequence[str]
     lengths = np.array([len(t) for t in texts], np.int64)
     flat = np.concatenate([np.asarray(t, np.int64) for t in texts] or [np.zeros(0, np.int64)])
     vocabulary, word, n = np.unique(flat, return_inverse=True, return_counts=True)
-    groups = np.array([_hash(t) for t in terms], np.int64)
     toxic = np.bincount(word, np.repeat(labels, lengths), len(vocabulary))
     rate = np.clip(labels.mean() if len(labels) else 0.0, 1e-4, 1 - 1e-4)
     telling = np.abs(toxic - n * rate) >= LEAST_DEVIATION * np.sqrt(n * rate * (1 - rate))
-    common = ((n >= LEAST_TEXTS) & telling) | np.isin(vocabulary, groups)
+    common = (n >= LEAST_TEXTS) & telling
     column = np.cumsum(common) - 1
     row = np.repeat(np.arange(len(texts)), lengths)[common[word]]
     word = column[word][common[word]]
     vocabulary = vocabulary[common]
-    # Swapping term i for term i + 1 changes the score by the difference of their weights.
-    position = {int(v): i for i, v in enumerate(vocabulary)}
-    swaps = [(position[int(a)], position.get(int(b)), int((word == position[int(a)]).sum()))
-             for a, b in zip(groups, np.roll(groups, -1), strict=True) if int(a) in position]
+    # The squared changes of score add up to a quadratic form in the weights of the words that swaps touch.
+    kinds = Counter((tuple(sorted(gone)), tuple(sorted(come)))
+                    for of_text in swaps for gone, come in zip(of_text[::2], of_text[1::2], strict=True))
+    changes = np.array([np.isin(vocabulary, come).astype(float) - np.isin(vocabulary, gone) for gone, come in kinds])
+    changes = changes.reshape(len(kinds), len(vocabulary))
+    touched = np.flatnonzero(changes.any(0))
+    bent = changes[:, touched].T * list(kinds.values()) @ changes[:, touched] * 2 * swap_penalty / max(len(texts), 1)
 
     intercept = float(np.log(rate / (1 - rate)))
+    if not len(vocabulary):
+        return ToxicityModel({}, intercept)
     w, ahead, momentum = np.zeros(len(vocabulary)), np.zeros(len(vocabulary)), 1.0
     size = max(len(texts), 1)
     # The loss bends at most this much along any direction; its inverse is a safe step. Power iteration
@@ -96,18 +120,14 @@ def fit(texts: Sequence[Sequence[int]], labels: np.ndarray, terms: Sequence[str]
     for _ in range(20):
         v = np.bincount(word, np.bincount(row, v[word], size)[row], len(vocabulary))
         v /= max(np.linalg.norm(v), 1e-12)
-    bend = np.square(np.bincount(row, v[word], size)).sum() / (4 * size) + 4 * swap_penalty * sum(s[2] for s in swaps) / size
+    bend = np.square(np.bincount(row, v[word], size)).sum() / (4 * size) + (np.linalg.norm(bent, 2) if len(touched) else 0.0)
     step = 1 / max(1.1 * bend, 1e-6)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(intercept + np.bincount(row, ahead[word], size)[:len(labels)], -30, 30)))
         error = np.zeros(size)
         error[:len(labels)] = (p - labels) / size
         slope = np.bincount(word, error[row], len(vocabulary))
-        for a, b, times in swaps:
-            change = 2 * swap_penalty * times / size * (ahead[a] - (ahead[b] if b is not None else 0.0))
-            slope[a] += change
-            if b is not None:
-                slope[b] -= change
+        slope[touched] += bent @ ahead[touched]
         moved = ahead - step * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         following = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
@@ -127,25 +147,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [word_hashes(t) for t in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": [word_hashes(t) for t in batch["text"]],
+                                "swaps": [mention_swaps(t) for t in batch["text"]]})
 
     checkpoint_root(docs.sparkSession)
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text").mapInPandas(
-        hashed, "toxic int, words array<long>").checkpoint()
+        hashed, "toxic int, words array<long>, swaps array<array<long>>").checkpoint()
     # Only words that ``fit`` would keep: most stand in a text or two.
     share = min(max(found.agg(F.avg("toxic")).first()[0] or 0.0, 1e-4), 1 - 1e-4)
     counts = found.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
     unusual = F.abs(F.col("toxic") - F.col("n") * share) >= LEAST_DEVIATION * F.sqrt(F.col("n") * (share * (1 - share)))
-    telling = counts.where(((F.col("n") >= LEAST_TEXTS) & unusual) | F.col("word").isin([_hash(t) for t in IDENTITY_TERMS]))
+    telling = counts.where((F.col("n") >= LEAST_TEXTS) & unusual)
     words = telling.select("word").toPandas()["word"].to_numpy(np.int64)
 
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(words=[w[np.isin(w, words)] for w in batch["words"]])
+            yield batch.assign(words=[w[np.isin(w, words)] for w in batch["words"]],
+                               swaps=[[s[np.isin(s, words)] for s in of_text] for of_text in batch["swaps"]])
 
     texts = found.mapInPandas(kept, found.schema).toPandas()
-    return fit(texts["words"].tolist(), texts["toxic"].to_numpy())
+    return fit(texts["words"].tolist(), texts["toxic"].to_numpy(), texts["swaps"].tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:

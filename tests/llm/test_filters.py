@@ -78,6 +78,24 @@ def test_toxicity_does_not_follow_group_mentions(spark):
     assert change(model) < change(plain)
 
 
+def test_mentions_of_long_terms_hardly_change_the_score(spark):
+    """Made-up texts with a stand-in insult. The group named in most toxic ones shares its weight with its stems."""
+    rng = random.Random(7)
+    def text(toxic):
+        words = [rng.choice("red green blue house tree river stone cloud".split()) for _ in range(12)]
+        return " ".join(words + ["meanword"] * (toxic and rng.random() < 0.8) + ["muslims"] * (rng.random() < (0.7 if toxic else 0.05)))
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1_600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    plain = toxicity.fit([toxicity.word_hashes(r[1]) for r in rows], np.array([r[2] for r in rows]))
+    margin = lambda m, t: sum(m.weights.get(w, 0.0) for w in toxicity.word_hashes(t))
+    change = lambda m: abs(margin(m, "red house muslims") - margin(m, "red house christians"))
+    assert change(plain) > 1
+    assert change(model) < 0.2 * change(plain)
+    assert model.score("red house meanword") > 0.5
+    assert toxicity.fit([[1]], np.array([1])).score("muslims") > 0.99
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     item = "For Anna, the tank fills 7 litres in 7 minutes and loses 3 litres each hour until it holds 90"
     changed = "for Maria, the tank fills 9 litres in 9 minutes and loses 5 litres each hour until it holds 80"
