@@ -3,8 +3,9 @@
 Text is turned into a template: words in lower case, with numbers, names and units as typed slots. A
 window of a template names each slot by its type and by where its value first stood in the window, so
 "7 apples and 7 pears" and "9 apples and 9 pears" agree while "7 apples and 9 pears" differs: two
-equal windows are consistent in their slots. Windows of documents meet those of the benchmark in a
-hash join. Everything runs as DataFrame expressions.
+equal windows are consistent in their slots. Windows also agree if their words, numbers and names are
+the same as they stand; those made of little but slots agree only then. Windows of documents meet those
+of the benchmark in a hash join. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from estrela.operators.joins import joined_small
 
 WINDOW = 8
-# Slots that a benchmark window may hold; one made of little else fits any text.
-MOST_SLOTS = 4
+# A template with fewer words besides its slots fits any text, so such a window is matched as it stands.
+LEAST_WORDS = 4
 UNITS = ["%", "€", "$", "£", "kg", "g", "mg", "km", "m", "cm", "mm", "mi", "ft", "in", "l", "ml", "s", "min", "h",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "miles", "feet", "inches", "meters",
          "metres", "dollars", "euros", "cents", "pounds", "grams", "kilograms", "kilometers", "litres", "liters"]
@@ -47,29 +48,41 @@ def _template(window: Column) -> Column:
     return F.transform(window, lambda t: F.when(_is_slot(t), F.concat(kind(t), F.array_position(window, t))).otherwise(t))
 
 
-def _windows(tokens: Column, width: int) -> Column:
-    """A hash of the template of every window of ``width`` tokens."""
-    starts = F.when(F.size(tokens) >= width, F.sequence(F.lit(1), F.size(tokens) - (width - 1))).otherwise(
-        F.array().cast("array<int>"))
-    plain = F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, width)))
-    slotted = F.transform(starts, lambda i: F.xxhash64(_template(F.slice(tokens, i, width))))
+def _as_it_stands(tokens: Column) -> Column:
+    """The tokens without marks: whether a word is marked as a name depends on what stands before it."""
+    return F.transform(tokens, lambda t: F.translate(t, NAME_MARK + UNIT_MARK, ""))
+
+
+def _windows(tokens: Column, plain: Column, widths: list[int]) -> Column:
+    """Hashes of all windows of ``widths`` tokens, as they stand (``plain``) and, in texts with slots, of their templates."""
+    def of_width(of: Column, form, width: int) -> Column:
+        starts = F.when(F.size(of) >= width, F.sequence(F.lit(1), F.size(of) - (width - 1))).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(form(F.slice(of, i, width))))
+
+    def hashes(of: Column, form) -> Column:
+        return F.concat(*[of_width(of, form, width) for width in widths])
+
+    standing = hashes(plain, lambda window: window)
     # Naming slots costs more than hashing, and most texts have none.
-    return F.when(F.exists(tokens, _is_slot), slotted).otherwise(plain)
+    return F.when(F.exists(tokens, _is_slot), F.concat(standing, hashes(tokens, _template))).otherwise(standing)
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``item_id``, ``window`` and ``n_windows`` for every template window of the benchmark.
+    """``item_id``, ``place``, ``window``, ``width`` and ``n_windows`` for every window of the benchmark.
 
-    Items shorter than ``width`` words have no window and match nothing; so do windows with more than
-    ``MOST_SLOTS`` slots.
+    A ``place`` is a distinct window of the item, and ``window`` each hash by which it is found. An item shorter
+    than ``width`` words is one window of its own length.
     """
-    items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens"))
-    starts = F.when(F.size("tokens") >= width, F.sequence(F.lit(1), F.size("tokens") - (width - 1)))
-    cut = items.select("item_id", "tokens", F.explode(starts).alias("i")).select(
-        "item_id", F.slice("tokens", F.col("i"), width).alias("t"))
-    kept = cut.where(F.size(F.filter("t", _is_slot)) <= MOST_SLOTS).select(
-        "item_id", F.xxhash64(_template(F.col("t"))).alias("window")).distinct()
-    return kept.join(kept.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows")), "item_id")
+    items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).withColumn(
+        "width", F.least(F.size("tokens"), F.lit(width)))
+    cut = items.select("item_id", "tokens", "width", F.explode(F.sequence(F.lit(1), F.size("tokens") - F.col("width") + 1)).alias("i")).select(
+        "item_id", "width", F.slice("tokens", F.col("i"), F.col("width")).alias("t"))
+    named = cut.select("item_id", "width", F.xxhash64(_as_it_stands(F.col("t"))).alias("standing"), F.when(
+        F.size(F.filter("t", lambda t: ~_is_slot(t))) >= LEAST_WORDS, F.xxhash64(_template(F.col("t")))).alias("template"))
+    kept = named.select("item_id", "width", F.coalesce("template", "standing").alias("place"), "standing").select(
+        "item_id", "width", "place", F.explode(F.array("place", "standing")).alias("window")).distinct()
+    return kept.join(kept.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")), "item_id")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", width: int = WINDOW) -> DataFrame:
@@ -79,10 +92,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", width
     ``n_windows`` (those of the item). Null and empty texts match nothing. The benchmark is
     broadcast only if it is small enough; otherwise both sides are shuffled.
     """
-    found = docs.select(F.col(key).alias(key), _tokens(F.col("text")).alias("tokens")).select(
-        key, F.explode(_windows(F.col("tokens"), width)).alias("window"))
-    return joined_small(found, benchmark_windows(benchmark, width), "window").groupBy(key, "item_id").agg(
-        F.countDistinct("window").alias("shared"), F.first("n_windows").alias("n_windows"))
+    wanted = benchmark_windows(benchmark, width)
+    widths = sorted(r["width"] for r in wanted.select("width").distinct().collect()) or [width]
+    tokens = docs.select(F.col(key).alias(key), _tokens(F.col("text")).alias("tokens"))
+    plain = F.when(F.exists("tokens", _is_slot), _as_it_stands(F.col("tokens"))).otherwise(F.col("tokens"))
+    found = tokens.select(key, "tokens", plain.alias("plain")).select(
+        key, F.explode(_windows(F.col("tokens"), F.col("plain"), widths)).alias("window"))
+    return joined_small(found, wanted.drop("width"), "window").groupBy(key, "item_id").agg(
+        F.countDistinct("place").alias("shared"), F.first("n_windows").alias("n_windows"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:

@@ -110,3 +110,14 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 5, 6]
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_passages_full_of_numbers_are_found(spark):
+    series, other = "1 2 3 5 8 13 21 34 55 89", "2 4 6 7 9 11 22 33 44 99"
+    question = "What is the capital of France?"
+    texts = [f"The row {series} goes on.", f"The row {other} goes on.", f"They asked {question} Nobody knew.",
+             "Tell me: what is the capital of Spain?", "This is the capital of a small firm.", "We met Anna Smith there."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, series), (1, question), (2, "Anna Smith"), (3, "")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["shared"], r["n_windows"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0): (3, 3), (2, 1): (1, 1), (3, 1): (1, 1), (5, 2): (1, 1)}
