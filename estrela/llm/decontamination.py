@@ -29,10 +29,12 @@ def _tokens(text: Column) -> Column:
     """Lower-case words and numbers of ``text``, names and units marked.
 
     A name is a capitalised word inside a sentence; a unit follows a number, with or without a space.
+    A currency sign may also stand before its number.
     """
     units = "|".join(u if u.isalpha() else f"\\Q{u}\\E" for u in sorted(UNITS, key=len, reverse=True))
     # The blank keeps "5kg" and "5 kg" alike.
     marked = F.regexp_replace(text, f"(?<=\\p{{Nd}}) ?({units})(?![\\p{{L}}\\p{{Nd}}])", f" {UNIT_MARK}$1")
+    marked = F.regexp_replace(marked, "([$€£]) ?(?=\\p{Nd})", f" {UNIT_MARK}$1 ")
     marked = F.regexp_replace(marked, "(?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", NAME_MARK)
     words = F.split(F.lower(marked), f"[^\\p{{L}}\\p{{Nd}}%€$£{NAME_MARK}{UNIT_MARK}]+")
     return F.filter(words, lambda w: w != "")

@@ -121,3 +121,12 @@ def test_short_items_and_passages_full_of_numbers_are_found(spark):
     benchmark = spark.createDataFrame([(0, series), (1, question), (2, "Anna Smith"), (3, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): (r["shared"], r["n_windows"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(0, 0): (3, 3), (2, 1): (1, 1), (3, 1): (1, 1), (5, 2): (1, 1)}
+
+
+def test_questions_with_other_prices_are_found(spark):
+    question = "A pen costs {0}5 and a book costs {0}7. What do they cost?"
+    changed = "A pen costs {0}3 and a book costs {0}8. What do they cost?"
+    docs = spark.createDataFrame([(i, changed.format(sign)) for i, sign in enumerate("$€£")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, question.format(sign)) for i, sign in enumerate("$€£")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, j) for i in range(3) for j in range(3)}
