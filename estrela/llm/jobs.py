@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrela.llm import decontamination, mixing, near_duplicates, quality, sharding, substring_dedup, suffix_dedup, token_shards, toxicity, url_filter
+from estrela.llm import alignment, decontamination, mixing, near_duplicates, quality, sharding, substring_dedup, suffix_dedup, token_counts, token_shards, toxicity, url_filter, whitening
 from estrela.llm.text import word_count
 from estrela.session import checkpoint_root, read_table
 
@@ -26,6 +26,7 @@ URL_RULES = (
     url_filter.Rule("com", "/de/", "block"),
 )
 END_OF_TEXT = 2
+CONTEXT_TOKENS = 4096
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +103,26 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = mixing.source_targets(docs, SOURCE_WEIGHTS, share=1.5, most=2.0)
     return mixing.with_copies(docs, targets).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training context."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the four leading whitened components of the distinct ones."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How differently two tokenizers split every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokenizers(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")

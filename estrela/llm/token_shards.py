@@ -11,28 +11,22 @@ are simply run again, and any storage that Spark writes to will do.
 
 from __future__ import annotations
 
-import os
-import sys
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from types import ModuleType
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estrela.llm.word_encoder import WordEncoder, kept_in_worker
 from estrela.operators.joins import joined_small
 
 # A block closes once it holds so many ids.
 BLOCK_IDS = 1_000_000
-# Encodings of words kept by a worker process, about 250 MB; beyond that it starts afresh.
-CACHED_WORDS = 1_000_000
-BLOCK_SCHEMA = "part int, block int, keys binary, n_docs int, n_ids long, width int, ids binary, low_bits int, low binary, high binary"
+BLOCK_SCHEMA = "part int, block int, keys binary, n_keyless int, n_docs int, n_ids long, width int, ids binary, low_bits int, low binary, high binary"
 
 
 @dataclass(frozen=True)
@@ -73,88 +67,41 @@ class EliasFano:
         return ((place - wanted) << self.low_bits) | low
 
 
-class WordEncoder:
-    """Encodes whole texts with a byte-level BPE tokenizer file, each distinct word once.
-
-    Such a tokenizer never joins text across a single blank between two other characters, so texts
-    are cut there, and the ids of a piece are remembered with the blank before it.
-    """
-
-    BLANK = regex.compile(r"(?<=\S) (?=\S)")
-    SPACES = regex.compile(r"\s\s|^\s|\s$")
-
-    def __init__(self, path: str):
-        # Spark runs a task on every core; threads of the library's own would only cost memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.type = np.dtype(self.code)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = [w for w in words if w not in known]
-        found = self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)
-        known.update((word, array(self.code, f.ids).tobytes()) for word, f in zip(new, found, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed."""
-        if len(self.first) + len(self.later) > CACHED_WORDS:
-            self.first, self.later = {}, {}
-        cut = [self.BLANK.split(t) if self.SPACES.search(t) else t.split(" ") for t in texts]
-        self._learn(self.first, {words[0] for words in cut}, "")
-        self._learn(self.later, {w for words in cut for w in words[1:]}, " ")
-        return [self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:])) for words in cut]
-
-
-def worker_encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process, with all words that its earlier tasks have encoded.
-
-    Python workers run many tasks, but functions sent to them start each one with fresh globals. What is to
-    last therefore lives in a module of its own.
-    """
-    kept = sys.modules.setdefault("estrela_worker_encoders", ModuleType("estrela_worker_encoders")).__dict__
-    if path not in kept:
-        kept[path] = WordEncoder(path)
-    return kept[path]
-
-
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Tokenize every whole text and write the blocks to ``path``, in ascending order of ``key``.
 
     ``tokenizer`` is the file of a byte-level BPE tokenizer and must be readable where tasks run.
-    ``end_id`` closes each document; a null or empty text has that id alone. Keys are integers and not
-    null; rows with equal keys stay next to each other.
+    ``end_id`` closes each document; a null or empty text has that id alone. Keys are integers; documents
+    without one come first, and rows with equal keys stay next to each other.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(tokenizer)
+        encoder = kept_in_worker(tokenizer, lambda: WordEncoder(tokenizer))
         end = np.array([end_id], encoder.type).tobytes()
         part, number = TaskContext.get().partitionId(), 0
-        keys, parts, size = [], [], 0
+        keys, parts, size, keyless = [], [], 0, 0
 
         def block() -> pd.DataFrame:
             ends = EliasFano.encode(np.cumsum([len(p) // encoder.type.itemsize for p in parts]))
-            return pd.DataFrame([(part, number, np.array(keys, "<i8").tobytes(), len(keys), size, encoder.type.itemsize,
+            return pd.DataFrame([(part, number, np.array(keys, "<i8").tobytes(), keyless, len(keys), size, encoder.type.itemsize,
                                   b"".join(parts), ends.low_bits, ends.low, ends.high)],
-                                columns=["part", "block", "keys", "n_docs", "n_ids", "width", "ids", "low_bits", "low", "high"])
+                                columns=["part", "block", "keys", "n_keyless", "n_docs", "n_ids", "width", "ids", "low_bits", "low", "high"])
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.iloc[at:at + 200]
-                for k, ids in zip(some[key], encoder.encode([t or "" for t in some[text]]), strict=True):
-                    keys.append(k)
-                    parts.append(ids + end)
-                    size += len(parts[-1]) // encoder.type.itemsize
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        keys, parts, size, number = [], [], 0, number + 1
+            for k, missing, words in zip(batch["key"], batch["missing"], batch["text"], strict=True):
+                keys.append(k)
+                keyless += missing
+                parts.append(encoder.encode(words or "") + end)
+                size += len(parts[-1]) // encoder.type.itemsize
+                if size >= BLOCK_IDS:
+                    yield block()
+                    keys, parts, size, keyless, number = [], [], 0, 0, number + 1
         if keys:
             yield block()
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(key, text).repartitionByRange(n, key).sortWithinPartitions(key)
+    keyed = docs.select(F.col(key).isNull().alias("missing"), F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("key"), F.col(text).alias("text"))
+    order = [F.desc("missing"), F.asc("key")]
+    ordered = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered.mapInPandas(blocks, BLOCK_SCHEMA).write.mode("error").parquet(path)
 
 
@@ -170,8 +117,10 @@ def read_token_shards(spark: SparkSession, path: str, key: str = "doc_id") -> Da
                 ends = EliasFano(b.n_docs, b.low_bits, b.low, b.high).select(np.arange(b.n_docs))
                 begins = np.concatenate([[0], ends[:-1]])
                 ids = np.frombuffer(b.ids, f"<u{b.width}").astype("<u4")
+                keys = pd.array(np.frombuffer(b.keys, "<i8"), "Int64")
+                keys[:b.n_keyless] = pd.NA
                 yield pd.DataFrame({
-                    "part": b.part, "block": b.block, key: np.frombuffer(b.keys, "<i8"), "begin": begins,
+                    "part": b.part, "block": b.block, key: keys, "begin": begins,
                     "n_tokens": ends - begins,
                     "ids_crc32": [zlib.crc32(ids[i:j]) for i, j in zip(begins, ends, strict=True)]})
 

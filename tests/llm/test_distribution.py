@@ -87,7 +87,7 @@ def test_token_shards_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", " ", "  a  b ", "it's\n\nnew \t line ", "été\u00a0 x \u2003y", "a<|endoftext|> b", "\x1c a", "tail  "]
     texts += [" ".join(f"word{i * j % 91}," for j in range(i)) + " \n" * (i % 3) for i in range(60)]
-    ids = [5 * i - 40 for i in range(len(texts))]
+    ids = [None, *(5 * i - 40 for i in range(1, len(texts)))]
     docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)
     token_shards.write_token_shards(docs, str(tmp_path / "ids"), path, 2)
     got = [tuple(r) for r in token_shards.read_token_shards(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()]
