@@ -30,10 +30,10 @@ from estrela.llm.word_encoder import WordEncoder, byte_letters, cut_words, kept_
 from estrela.operators.joins import joined_small
 from estrela.session import checkpoint_root
 
-# Words whose alignment a worker process remembers, twice over at most; about 350 MB.
-KEPT_WORDS = 400_000
+# Words whose alignment a worker process remembers, twice over at most; about 250 MB.
+KEPT_WORDS = 250_000
 # Bytes of text whose new words are aligned in one product.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 # Size of the table of common links that is broadcast, and what a link takes of it.
 SHARED_BYTES, LINK_BYTES = 32 << 20, 32
 
