@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
-from estrela.plans import anomalies, extraction, matching, models, reports, updates, warehouse
+from estrela.plans import anomalies, extraction, incremental, matching, models, reports, updates, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
 from estrela.session import checkpoint_root, read_table, storage_root
@@ -246,6 +246,13 @@ def upsert_silver_from_updates(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(".".join(warehouse.SILVER))
 
 
+def incremental_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every layer from the landed awards, then bring silver and gold up to date with the feed in place."""
+    refresh_gold_layer(spark, tables_dir)
+    updates.reset_ledger(spark)
+    return incremental.update_warehouse(spark, _updates(spark, tables_dir))
+
+
 def holders_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holder dimension rebuilt on the merged silver table and published as gold."""
     merged = upsert_silver_from_updates(spark, tables_dir)

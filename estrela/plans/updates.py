@@ -17,7 +17,7 @@ from estrela.operators.joins import skew_safe_join
 from estrela.operators.running import later_minimum
 from estrela.plans import models
 from estrela.session import checkpoint_root
-from estrela.sinks.tables import ensure_layers, refresh_table
+from estrela.sinks.tables import Version, ensure_layers, finish_publishing, publish_together, refresh_table, write_version
 
 # Typed update columns whose text must cast, in the order their problems are reported.
 CHECKED_FIELDS = [f for f in models.SILVER_FIELDS if f.type != "string"]
@@ -82,36 +82,48 @@ def apply_updates(silver: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*models.SILVER_COLUMNS))
 
 
+def applied_updates(spark: SparkSession) -> DataFrame:
+    """The last applied ``update_id`` per source row id."""
+    name = f"{OPS_LAYER}.{LEDGER_TABLE}"
+    return spark.table(name) if spark.catalog.tableExists(name) else spark.createDataFrame([], "id string, update_id bigint")
+
+
+def fresh_updates(spark: SparkSession, updates: DataFrame) -> DataFrame:
+    """What ``latest_valid`` keeps and silver does not hold yet, stored once for the steps that read it.
+
+    An update at or below the last applied one of its id is skipped, so replaying a batch, or a late update
+    older than one already applied, changes nothing.
+    """
+    checkpoint_root(spark)
+    applied = applied_updates(spark).withColumnRenamed("update_id", "applied")
+    return latest_valid(updates).join(applied, "id", "left").where(
+        F.col("applied").isNull() | (F.col("update_id") > F.col("applied"))).drop("applied").checkpoint()
+
+
+def record_versions(spark: SparkSession, updates: DataFrame, fresh: DataFrame) -> list[Version]:
+    """New versions of the quarantine and of the record of applied updates, to be published with silver."""
+    bad = quarantine(updates)
+    previous = f"{OPS_LAYER}.{QUARANTINE_TABLE}"
+    if spark.catalog.tableExists(previous):
+        bad = bad.unionByName(spark.table(previous)).dropDuplicates(["update_id"])
+    applied = applied_updates(spark).join(fresh.select("id"), "id", "left_anti").unionByName(fresh.select("id", "update_id"))
+    return [write_version(bad, OPS_LAYER, QUARANTINE_TABLE), write_version(applied, OPS_LAYER, LEDGER_TABLE)]
+
+
 def merge_into_silver(spark: SparkSession, updates: DataFrame, layer: str = "silver",
                       table: str = "silver_bolsas_concedidas") -> dict[str, int]:
     """Merge an update batch into the silver table, once per update.
 
-    A ledger keeps the last applied ``update_id`` per source row id: an update at or below it is
-    skipped, so replaying a batch, or a late update older than one already applied, changes nothing.
-    Invalid updates go to the quarantine table. Silver is written as a new version and swapped in.
+    Invalid updates go to the quarantine table. Silver, quarantine and the record of applied updates are
+    written as new versions and swapped in together, so a job that dies leaves them in step.
     """
     ensure_layers(spark, [OPS_LAYER])
-    ledger_name = f"{OPS_LAYER}.{LEDGER_TABLE}"
-    ledger = (spark.table(ledger_name) if spark.catalog.tableExists(ledger_name)
-              else spark.createDataFrame([], "id string, update_id bigint"))
-    bad = quarantine(updates)
-    previous_bad = f"{OPS_LAYER}.{QUARANTINE_TABLE}"
-    if spark.catalog.tableExists(previous_bad):
-        bad = bad.unionByName(spark.table(previous_bad)).dropDuplicates(["update_id"])
-    quarantined = refresh_table(bad, OPS_LAYER, QUARANTINE_TABLE)
-
-    latest = latest_valid(updates)
-    # One row per updated id, stored once: both the silver merge and the new ledger read it.
-    checkpoint_root(spark)
-    fresh = latest.join(ledger.withColumnRenamed("update_id", "applied"), "id", "left").where(
-        F.col("applied").isNull() | (F.col("update_id") > F.col("applied"))
-    ).drop("applied").checkpoint()
-    current = spark.table(f"{layer}.{table}")
-    merged = apply_updates(current, fresh)
-    written = refresh_table(merged, layer, table)
-    new_ledger = ledger.join(fresh.select("id"), "id", "left_anti").unionByName(fresh.select("id", "update_id"))
-    ledger_written = refresh_table(new_ledger, OPS_LAYER, LEDGER_TABLE)
-    return {"silver_rows": written.rows, "quarantined": quarantined.rows, "ledger_ids": ledger_written.rows}
+    finish_publishing(spark)
+    fresh = fresh_updates(spark, updates)
+    merged = write_version(apply_updates(spark.table(f"{layer}.{table}"), fresh), layer, table)
+    quarantined, ledger = record_versions(spark, updates, fresh)
+    publish_together(spark, [merged, quarantined, ledger])
+    return {"silver_rows": merged.rows, "quarantined": quarantined.rows, "ledger_ids": ledger.rows}
 
 
 def reset_ledger(spark: SparkSession) -> None:

@@ -88,7 +88,10 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, root: str | None = None
 
 
 def build_warehouse(spark: SparkSession, landed: DataFrame, root: str | None = None) -> list[Written]:
-    """Rebuild bronze, raw, silver and gold from the landed award text; returns rows per table."""
+    """Rebuild bronze, raw, silver and gold from the landed award text; returns rows per table.
+
+    The new silver holds no updates, so the record of applied ones is cleared.
+    """
     ensure_layers(spark)
     written = [refresh_table(models.load_bronze(landed), *BRONZE, root)]
     started = time.perf_counter()
@@ -96,6 +99,8 @@ def build_warehouse(spark: SparkSession, landed: DataFrame, root: str | None = N
     written.append(Written(RAW[0], RAW[1], raw.count(), "", time.perf_counter() - started))
     written.append(refresh_table(models.silver_awards(raw), *SILVER, root))
     silver = spark.table(".".join(SILVER))
+    if spark.catalog.tableExists(f"{updates.OPS_LAYER}.{updates.LEDGER_TABLE}"):
+        updates.reset_ledger(spark)
     written.extend(refresh_gold(spark, silver, root))
     return written
 

@@ -121,6 +121,33 @@ def refresh_table(
     return publish_version(df.sparkSession, write_version(df, layer, table, root, partition_by))
 
 
+# Versions that a run has written and is about to swap in, so that a later run can finish the swap.
+PENDING = ("ops", "pending_versions")
+PENDING_SCHEMA = "layer string, table_name string, path string, rows bigint, schema_ddl string"
+
+
+def publish_together(spark: SparkSession, versions: list[Version]) -> list[Written]:
+    """Swap in several unpartitioned versions that belong together.
+
+    The list is stored first. If the job dies between two swaps, ``finish_publishing`` swaps in the rest, so
+    tables that must agree (silver and the record of applied updates, or silver and gold) never stay apart.
+    """
+    ensure_layers(spark, [PENDING[0]])
+    rows = [(v.layer, v.table_name, v.path, v.rows, v.schema_ddl) for v in versions]
+    refresh_table(spark.createDataFrame(rows, PENDING_SCHEMA).coalesce(1), *PENDING)
+    written = [publish_version(spark, v) for v in versions]
+    spark.sql(f"DROP TABLE {qualified(*PENDING)}")
+    return written
+
+
+def finish_publishing(spark: SparkSession) -> list[Written]:
+    """Swap in what an interrupted ``publish_together`` left behind; usually nothing."""
+    if not (spark.catalog.databaseExists(PENDING[0]) and table_exists(spark, *PENDING)):
+        return []
+    rows = spark.table(".".join(PENDING)).collect()
+    return publish_together(spark, [Version(r.layer, r.table_name, r.path, r.rows, r.schema_ddl, (), 0.0) for r in rows])
+
+
 def register_external(spark: SparkSession, layer: str, table: str, path: str) -> None:
     """Publish existing Parquet data at ``path`` as ``layer.table`` without copying it."""
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
