@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
-from estrela.plans import anomalies, extraction, incremental, matching, models, reports, updates, warehouse
+from estrela.operators.dedup import keep_first
+from estrela.plans import anomalies, extraction, incremental, landed_tables, matching, models, reports, updates, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
 from estrela.session import checkpoint_root, read_table, storage_root
@@ -395,7 +396,7 @@ def heavy_hitter_award_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest download of each file-routed resource, its bytes stored under the resource's slug."""
-    routed = _routed(spark, tables_dir).where(F.col("route") == "file")
+    routed = keep_first(_routed(spark, tables_dir), ["resource_id"], portal.processed_last()).where(F.col("route") == "file")
     chosen = files.latest_downloads(routed, _files(spark, tables_dir))
     stored = chosen.where(F.col("file_id").isNotNull()).select(
         "slug", "resource_id", "file_id", "http_status", "content_type",
@@ -404,10 +405,10 @@ def fetch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{_landing_root(spark)}/files"
     stored.write.mode("overwrite").partitionBy("slug").parquet(folder)
     # The report is read back from the stored files without their bytes, so the downloads are
-    # shuffled and read once. A resource listed twice was stored twice with the same download.
+    # shuffled and read once.
     landed = spark.read.schema(
         "resource_id string, file_id bigint, http_status int, content_type string, bytes bigint, slug string"
-    ).parquet(folder).drop("slug").dropDuplicates(["resource_id"])
+    ).parquet(folder).drop("slug")
     return routed.select("resource_id", "slug").join(landed, "resource_id", "left")
 
 
@@ -448,12 +449,29 @@ def resume_paged_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_portal_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every winning portal resource as the CSV of its slug; failures go to an error table."""
-    return extraction.extract_portal_resources(
+    return landed_tables.extract_portal_resources(
         _packages(spark, tables_dir), _pages(spark, tables_dir), _files(spark, tables_dir),
         f"{_landing_root(spark)}/resources", errors_table=(updates.OPS_LAYER, "extraction_errors"),
     )
 
 
+def _landed(spark: SparkSession, tables_dir: str) -> landed_tables.LandedTables:
+    return landed_tables.land_tables(_packages(spark, tables_dir), _pages(spark, tables_dir), _files(spark, tables_dir))
+
+
+def landed_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of every portal table in source order, with its guessed type and number of filled values."""
+    landed = _landed(spark, tables_dir)
+    columns = landed.columns().checkpoint()
+    landed_tables.write_tables(landed, columns, f"{_landing_root(spark)}/resources")
+    return columns
+
+
+def silver_from_portal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All award tables of the portal as one typed silver table, each row with its table's slug."""
+    return landed_tables.silver_from_portal(spark, _landed(spark, tables_dir))
+
+
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run: extract all portal resources, then rebuild bronze, raw, silver and gold.
 

@@ -1,21 +1,13 @@
-"""Extraction runs: landing portal resources as all-text tables.
+"""Resumable extraction of paged records.
 
-``resume_paged_extract`` lands record pages in committed batches of a ``BatchLog``. Each batch also
-logs a marker row per landed page, so a restart knows which pages are done, skips them without
-parsing them again, and continues with the rest. The landed table is read from the log, each record
-once.
-
-``extract_portal_resources`` is the whole run: catalogue, slugs, routes, slug winners, then each
-winning resource lands as the CSV folder of its slug, from its records or its downloaded file.
-Failed package responses and files that cannot land go to an error table; the rest still lands.
+Record pages land in committed batches of a ``BatchLog``. Each batch also logs a marker row per landed
+page, so a restart knows which pages are done, skips them without parsing them again, and continues
+with the rest. The landed table is read from the log, each record once.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +16,7 @@ from pyspark.sql.types import LongType, MapType, StringType, StructField, Struct
 from estrela.operators.dedup import keep_first
 from estrela.operators.running import in_order
 from estrela.session import checkpoint_base, checkpoint_root
-from estrela.sinks.csv_text import write_csv_text
-from estrela.sources import files, portal
+from estrela.sources import portal
 from estrela.streaming.batch_log import BATCH, BatchLog
 
 LANDED_SCHEMA = StructType([
@@ -100,117 +91,3 @@ def landed_records(log: BatchLog) -> DataFrame:
     records = landed.where(F.col("row_id").isNotNull()).join(last.select("fetch_id"), "fetch_id", "left_semi")
     once = keep_first(records, ["resource_id", "row_id"], [F.col("page_offset").desc()])
     return once.select("resource_id", "row_id", "record")
-
-
-# Whole extraction run ----------------------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Landed:
-    slug: str
-    resource_id: str
-    route: str
-    rows: int
-    columns: int
-
-
-# Slug writes running at once during an extraction run.
-CONCURRENT_WRITES = 4
-
-
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete ``folder``, a staging folder this run created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        fs.delete(path, True)
-
-
-def _resource_folder(resource_id):
-    """Stage folder key of a resource id: never empty, and only hex digits after the prefix."""
-    return F.concat(F.lit("r"), F.hex(resource_id))
-
-
-def _wide(records: DataFrame, key_col: str, key: object, columns: list[str]) -> DataFrame:
-    """Rows of one resource or file as all-text columns, from their record maps."""
-    one = records.where(F.col(key_col) == F.lit(key))
-    return one.select(*[F.col("record")[F.lit(c)].alias(c) for c in columns])
-
-
-def extract_portal_resources(packages: DataFrame, pages: DataFrame, downloads: DataFrame,
-                             landing_root: str, errors_table: tuple[str, str] | None = None) -> DataFrame:
-    """Land every winning resource as the CSV folder of its slug; one report row per landed slug."""
-    spark = packages.sparkSession
-    catalog = portal.resource_catalog(packages)
-    slugged = portal.slug_resources(catalog)
-    routed = portal.route_resources(slugged, pages)
-    winners = portal.resolve_slug_collisions(slugged).select("slug", "resource_id")
-    plan = routed.join(winners, ["slug", "resource_id"], "left_semi").where(F.col("route") != "skip")
-
-    stored = files.latest_downloads(plan.where(F.col("route") == "file"), downloads)
-    rejected = files.quarantine_bad_files(downloads)
-    file_rows = stored.where(F.col("file_id").isNotNull()).join(rejected.select("file_id"), "file_id", "left_anti")
-    file_meta = file_rows.join(downloads.select("file_id", "url", "declared_encoding"), "file_id")
-
-    if errors_table is not None:
-        from estrela.sinks.tables import ensure_layers, refresh_table
-
-        errors = portal.failed_packages(packages).select(
-            F.lit("package").alias("kind"), F.col("package_id").alias("id"), "reason"
-        ).unionByName(rejected.select(F.lit("file").alias("kind"), F.col("file_id").cast("string").alias("id"),
-                                      "reason"))
-        ensure_layers(spark, [errors_table[0]])
-        refresh_table(errors, *errors_table)
-
-    # Records are parsed once and staged as Parquet partitioned by resource (and by file), so each
-    # slug's write reads only its own folder. The stage is this run's own folder and is removed at
-    # the end. Small per-resource metadata drives the writes; the rows stay distributed.
-    stage = f"{checkpoint_base(spark)}/extract/stage-{uuid.uuid4().hex}"
-    try:
-        # Folders are named by a hex key of the resource id: an empty id would otherwise be written
-        # as a null partition value.
-        portal.datastore_records(plan, pages).select(
-            "resource_id", "record", _resource_folder(F.col("resource_id")).alias("resource_folder")
-        ).write.partitionBy("resource_folder").parquet(f"{stage}/records")
-        files.file_records(file_meta).select("file_id", "row_number", "record").write.partitionBy(
-            "file_id").parquet(f"{stage}/files")
-        # Explicit schemas keep the partition values as written (no type inference of ids).
-        datastore_records = spark.read.schema(
-            "resource_id string, record map<string,string>, resource_folder string").parquet(f"{stage}/records")
-        file_records = spark.read.schema("row_number bigint, record map<string,string>, file_id bigint").parquet(
-            f"{stage}/files")
-        record_columns = {
-            r.resource_id: sorted(r.cols)
-            for r in datastore_records.select("resource_id", F.explode(F.map_keys("record")).alias("c"))
-            .groupBy("resource_id").agg(F.collect_set("c").alias("cols")).collect()
-        }
-        file_columns = {r.file_id: list(r.columns) for r in files.file_headers(file_meta).collect()}
-        chosen_file = {r.resource_id: r.file_id for r in file_rows.select("resource_id", "file_id").collect()}
-
-        todo = []
-        for r in plan.select("slug", "resource_id", "route").collect():
-            if r.route == "datastore":
-                cols = record_columns.get(r.resource_id, [])
-                one = datastore_records.where(F.col("resource_folder") == _resource_folder(F.lit(r.resource_id)))
-                df = _wide(one, "resource_id", r.resource_id, cols)
-            else:
-                file_id = chosen_file.get(r.resource_id)
-                if file_id is None:
-                    continue
-                cols = file_columns.get(file_id, [])
-                df = _wide(file_records, "file_id", file_id, cols)
-            todo.append((r, df, cols))
-
-        def land(item) -> Landed:
-            r, df, cols = item
-            return Landed(r.slug, r.resource_id, r.route, write_csv_text(df, landing_root, r.slug), len(cols))
-
-        # Each slug is a small job of its own; a few run at once so the cluster is not idle between them.
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES, thread_name_prefix="land") as pool:
-            landed = list(pool.map(land, todo))
-    finally:
-        _remove_own_folder(spark, stage)
-    return spark.createDataFrame(
-        [(x.slug, x.resource_id, x.route, x.rows, x.columns) for x in landed],
-        "slug string, resource_id string, route string, rows bigint, columns int",
-    )

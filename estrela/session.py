@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,3 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_base(spark))
     return sc.getCheckpointDir().rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet beside the checkpoints and read back, for results that several steps read.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns they use.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,6 @@ import json
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from estrela import jobs
 from estrela.plans import extraction
@@ -51,7 +50,7 @@ def test_extraction_lands_one_csv_per_slug(spark, sf01):
         assert row.resource_id not in bad or row.route == "datastore"
     root = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
     for slug, row in report.items():
-        parts = glob.glob(f"{root}/estrela/landed/resources/{slug}.csv/part-*.csv")
+        parts = glob.glob(f"{root}/estrela/landed/resources/slug={slug}/part-*.txt")
         rows = 0
         for p in parts:
             with open(p, newline="", encoding="utf-8") as fh:
@@ -62,20 +61,6 @@ def test_extraction_lands_one_csv_per_slug(spark, sf01):
         assert rows == row.rows, slug
 
 
-def test_stage_folders_keep_empty_and_unusual_resource_ids(spark, tmp_path):
-    # Made-up staged records for the test: one resource id is empty, others hold a slash and an accent.
-    ids = ["", "x/y", "é"]
-    df = spark.createDataFrame([(rid, {"a": str(i)}) for i, rid in enumerate(ids)],
-                               "resource_id string, record map<string,string>")
-    folder = extraction._resource_folder(F.col("resource_id")).alias("resource_folder")
-    df.select("resource_id", "record", folder).write.partitionBy("resource_folder").parquet(str(tmp_path / "stage"))
-    back = spark.read.schema("resource_id string, record map<string,string>, resource_folder string").parquet(
-        str(tmp_path / "stage"))
-    for i, rid in enumerate(ids):
-        one = back.where(F.col("resource_folder") == extraction._resource_folder(F.lit(rid)))
-        assert [(r.resource_id, r.record) for r in one.collect()] == [(rid, {"a": str(i)})]
-
-
 def test_a_page_fetched_again_between_runs_is_replaced(spark):
     # Made-up responses for the test: the second fetch of the page changes a record and adds one.
     def page(fetch_id, minute, records):
