@@ -18,6 +18,10 @@ from estrela.operators.joins import joined_small
 WINDOW = 8
 # A template with fewer words besides its slots fits any text, so such a window is matched as it stands.
 LEAST_WORDS = 4
+# Words of an item, about, that a document must hold to be dropped. Less stands in many clean documents.
+LEAST_PASSAGE = 5
+# Scripts written without spaces. Each character is a token, and two count as a word.
+UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 UNITS = ["%", "€", "$", "£", "kg", "g", "mg", "km", "m", "cm", "mm", "mi", "ft", "in", "l", "ml", "s", "min", "h",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "miles", "feet", "inches", "meters",
          "metres", "dollars", "euros", "cents", "pounds", "grams", "kilograms", "kilometers", "litres", "liters"]
@@ -29,13 +33,14 @@ def _tokens(text: Column) -> Column:
     """Lower-case words and numbers of ``text``, names and units marked.
 
     A name is a capitalised word inside a sentence; a unit follows a number, with or without a space.
-    A currency sign may also stand before its number.
+    A currency sign may also stand before its number. Text without spaces is cut at every character.
     """
     units = "|".join(u if u.isalpha() else f"\\Q{u}\\E" for u in sorted(UNITS, key=len, reverse=True))
     # The blank keeps "5kg" and "5 kg" alike.
     marked = F.regexp_replace(text, f"(?<=\\p{{Nd}}) ?({units})(?![\\p{{L}}\\p{{Nd}}])", f" {UNIT_MARK}$1")
     marked = F.regexp_replace(marked, "([$€£]) ?(?=\\p{Nd})", f" {UNIT_MARK}$1 ")
     marked = F.regexp_replace(marked, "(?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", NAME_MARK)
+    marked = F.regexp_replace(marked, f"([{UNSPACED}])", " $1 ")
     words = F.split(F.lower(marked), f"[^\\p{{L}}\\p{{Nd}}%€$£{NAME_MARK}{UNIT_MARK}]+")
     return F.filter(words, lambda w: w != "")
 
@@ -71,10 +76,10 @@ def _windows(tokens: Column, plain: Column, widths: list[int]) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``item_id``, ``place``, ``window``, ``width`` and ``n_windows`` for every window of the benchmark.
+    """``item_id``, ``place``, ``window``, ``width``, ``n_windows`` and ``token_words`` for every window of the benchmark.
 
     A ``place`` is a distinct window of the item, and ``window`` each hash by which it is found. An item shorter
-    than ``width`` words is one window of its own length.
+    than ``width`` words is one window of its own length. ``token_words`` is what one of its tokens counts in words.
     """
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).withColumn(
         "width", F.least(F.size("tokens"), F.lit(width)))
@@ -84,14 +89,16 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
         F.size(F.filter("t", lambda t: ~_is_slot(t))) >= LEAST_WORDS, F.xxhash64(_template(F.col("t")))).alias("template"))
     kept = named.select("item_id", "width", F.coalesce("template", "standing").alias("place"), "standing").select(
         "item_id", "width", "place", F.explode(F.array("place", "standing")).alias("window")).distinct()
-    return kept.join(kept.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")), "item_id")
+    unspaced = F.size(F.filter("tokens", lambda t: t.rlike(f"^[{UNSPACED}]")))
+    words = items.groupBy("item_id").agg(F.min(1 - unspaced / F.size("tokens") / 2).alias("token_words"))
+    return kept.join(kept.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")), "item_id").join(words, "item_id")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", width: int = WINDOW) -> DataFrame:
     """One row per document and benchmark item that share a window.
 
-    Columns: ``key``, ``item_id``, ``shared`` (distinct windows of the item found in the document) and
-    ``n_windows`` (those of the item). Null and empty texts match nothing. The benchmark is
+    Columns: ``key``, ``item_id``, ``shared`` (distinct windows of the item found in the document), ``n_windows``
+    (those of the item) and ``passage`` (about how many words of it these are). Null and empty texts match nothing. The benchmark is
     broadcast only if it is small enough; otherwise both sides are shuffled.
     """
     wanted = benchmark_windows(benchmark, width)
@@ -100,15 +107,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", width
     plain = F.when(F.exists("tokens", _is_slot), _as_it_stands(F.col("tokens"))).otherwise(F.col("tokens"))
     found = tokens.select(key, "tokens", plain.alias("plain")).select(
         key, F.explode(_windows(F.col("tokens"), F.col("plain"), widths)).alias("window"))
-    return joined_small(found, wanted.drop("width"), "window").groupBy(key, "item_id").agg(
-        F.countDistinct("place").alias("shared"), F.first("n_windows").alias("n_windows"))
+    passage = (F.countDistinct("place") + F.max("width") - 1) * F.min("token_words")
+    return joined_small(found, wanted, "window").groupBy(key, "item_id").agg(
+        F.countDistinct("place").alias("shared"), F.max("n_windows").alias("n_windows"), passage.alias("passage"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that share a window with the benchmark.
+    """``docs`` without the documents that hold a passage of the benchmark.
 
-    Documents are told apart by their text, so rows without an id and repeated ids are judged too.
+    A passage is a shared window of at least ``LEAST_PASSAGE`` words. Documents that only hold a shorter item, such as
+    the answer "Yes", stay; ``find_leaks`` reports them. Documents are told apart by their text, so rows without an
+    id and repeated ids are judged too.
     """
-    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
-    leaks = find_leaks(keyed.select("__text_key", "text"), benchmark, "__text_key", width).select("__text_key").distinct()
+    keyed = docs.withColumn("__text_key", F.md5(F.col("text").cast("binary")))
+    leaks = find_leaks(keyed.select("__text_key", "text"), benchmark, "__text_key", width).where(
+        F.col("passage") >= LEAST_PASSAGE).select("__text_key").distinct()
     return keyed.join(leaks, "__text_key", "left_anti").select(*docs.columns)

@@ -262,8 +262,20 @@ def label_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         key, F.coalesce("group_id", F.col(key)).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
-def keep_one_each(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, equal texts included."""
+def keep_one_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, equal texts included.
+
+    The one with the least ``key`` stays, whatever the order of the rows; one without a key stays only if none of its
+    group has any. It is chosen before texts are moved.
+    """
     groups = near_duplicate_groups(docs, text).select(F.col("node").alias("__node"), "cluster")
     keyed = joined_small(docs.withColumn("__node", text_key(text)), groups.withColumnRenamed("cluster", "__cluster"), "__node", "left")
-    return keyed.withColumn("__cluster", F.coalesce("__cluster", "__node")).dropDuplicates(["__cluster"]).select(*docs.columns)
+    # Rows that agree in key, text and everything else are the same, so any of them will do.
+    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.xxhash64(*hashable).alias("row"))
+    placed = keyed.withColumn("__cluster", F.coalesce("__cluster", "__node")).withColumn("__place", place)
+    first = placed.groupBy("__cluster", "__place").agg(F.count(F.lit(1)).alias("n")).groupBy("__cluster").agg(
+        F.min(F.struct("__place", "n")).alias("__first"))
+    kept = joined_small(placed, first, "__cluster").where(F.col("__place").eqNullSafe(F.col("__first.__place")))
+    once = kept.where("__first.n = 1").unionByName(kept.where("__first.n > 1").dropDuplicates(["__cluster"]))
+    return once.select(*docs.columns)

@@ -130,3 +130,22 @@ def test_questions_with_other_prices_are_found(spark):
     benchmark = spark.createDataFrame([(i, question.format(sign)) for i, sign in enumerate("$€£")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(i, j) for i in range(3) for j in range(3)}
+
+
+def test_short_answers_delete_no_documents(spark):
+    texts = ["He said yes to that.", "My answer is: yes", "They asked what is the capital of France? Nobody knew."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "Yes"), (1, "What is the capital of France?")], "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"], r["passage"]) for r in decontamination.find_leaks(docs, benchmark).collect()) == [
+        (0, 0, 1), (1, 0, 1), (2, 1, 6)]
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [0, 1]
+
+
+def test_passages_in_text_without_spaces_are_found(spark):
+    item = "小明有五个苹果他又买了三个"
+    texts = [f"昨天老师问：{item}，一共几个？", "小明昨天去了学校，他又买了三个本子。", "他又买了三个"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [(r["doc_id"], r["shared"], r["n_windows"], r["passage"]) for r in decontamination.find_leaks(docs, benchmark).collect()] == [
+        (0, 6, 6, 6.5)]
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()) == [1, 2]

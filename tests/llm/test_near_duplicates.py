@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from estrela.llm import near_duplicates
 
@@ -44,7 +45,9 @@ def test_groups_hold_every_link(spark):
     got = {r["doc_id"]: r for r in near_duplicates.label_groups(docs).collect()}
     assert [got[i]["group_id"] for i in range(len(texts))] == group
     assert [got[i]["group_size"] for i in range(len(texts))] == [group.count(g) for g in group]
-    kept = near_duplicates.keep_one_each(docs)
+    for order in (docs, docs.orderBy(F.desc("doc_id")), docs.unionByName(docs).repartition(7)):
+        kept = near_duplicates.keep_one_each(order)
+        assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
     assert kept.columns == docs.columns
     assert sorted(group[r["doc_id"]] for r in kept.collect()) == sorted(set(group))
 
