@@ -101,6 +101,13 @@ def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.published_objects(spark)
 
 
+def warehouse_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse, then fingerprint every table as published; an audit table keeps the comparison."""
+    landed = _awards(spark, tables_dir)
+    warehouse.build_warehouse(spark, landed)
+    return warehouse.fingerprint_warehouse(spark, landed).select("layer", "table_name", "rows", "fingerprint")
+
+
 def award_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.award_star(_silver(spark, tables_dir))
 
@@ -498,3 +505,15 @@ def holder_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each holder spelling of an award id scored against the id's canonical spelling."""
     landed = _awards(spark, tables_dir)
     return matching.score_spellings(landed, matching.fit_match_model(landed))
+
+
+def holder_match_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of names registered on one award, and whether one person used both."""
+    pairs = matching.registered_pairs(read_table(spark, tables_dir, "holder_registrations"))
+    return pairs.withColumnRenamed("id_bolsa", "idbolsa")
+
+
+def holder_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holder matcher, learnt from the awards alone, measured on the registered pairs."""
+    fitted = matching.fit_match_model(_awards(spark, tables_dir))
+    return matching.match_quality(matching.registered_pairs(read_table(spark, tables_dir, "holder_registrations")), fitted)

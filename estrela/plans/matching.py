@@ -184,3 +184,42 @@ def score_spellings(landed: DataFrame, fitted: MatchModel) -> DataFrame:
         "id_bolsa", "spelling", "canonical", *FEATURES, prob.alias("match_probability"),
         (prob >= 0.5).alias("same_person"),
     )
+
+
+# Pairs of registered names ----------------------------------------------------------------------------
+
+# Names of one award that are compared in one task.
+BLOCK_NAMES = 1000
+
+
+def registered_names(registrations: DataFrame) -> DataFrame:
+    """id_bolsa, name (folded) and the persons who registered it on that award, told apart by their register number."""
+    person = F.ltrim(F.regexp_replace("cadastro", "[^0-9]", ""), F.lit("0"))
+    return registrations.select(F.col("idbolsa").alias("id_bolsa"), fold_name("bolsista").alias("name"), person.alias("person")).where(
+        "id_bolsa is not null and name is not null and person != ''").groupBy("id_bolsa", "name").agg(F.collect_set("person").alias("persons"))
+
+
+def registered_pairs(registrations: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
+    """Every pair of different names registered on one award: id_bolsa, name_a < name_b, same_person and edits.
+
+    An award's names are dealt into blocks of about ``block_names``, and each pair of blocks meets in a key of its
+    own, so an award with very many names is compared by many tasks.
+    """
+    names = registered_names(registrations)
+    blocks = names.groupBy("id_bolsa").agg(F.ceil(F.count(F.lit(1)) / block_names).cast("int").alias("blocks")).where("blocks > 0")
+    dealt = names.join(blocks, "id_bolsa").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id_bolsa", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "name", "persons")
+    a, b = (meeting.select("id_bolsa", "low", "high", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "name", "persons")]) for side in "ab")
+    pairs = a.join(b, ["id_bolsa", "low", "high"]).where("name_a < name_b and (low = high or block_a != block_b)")
+    return pairs.select("id_bolsa", "name_a", "name_b", F.arrays_overlap("persons_a", "persons_b").alias("same_person"),
+                        F.levenshtein("name_a", "name_b").alias("edits"))
+
+
+def match_quality(pairs: DataFrame, fitted: MatchModel) -> DataFrame:
+    """How a matcher decides ``registered_pairs``, by their number of edits: pairs, same_pairs, hits and false_hits."""
+    judged = fitted.model.transform(with_features(pairs.withColumnsRenamed({"name_a": "a", "name_b": "b"})))
+    called = vector_to_array(F.col("probability"))[1] >= 0.5
+    return judged.groupBy("edits").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if("same_person").alias("same_pairs"),
+        F.count_if(F.col("same_person") & called).alias("hits"), F.count_if(~F.col("same_person") & called).alias("false_hits"))

@@ -13,7 +13,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estrela.operators.fingerprint import fingerprint
 from estrela.plans import models, updates
 from estrela.sinks.tables import (
     Written,
@@ -134,3 +136,30 @@ def published_objects(spark: SparkSession) -> DataFrame:
     objects = catalogue_objects(spark)
     wanted = spark.createDataFrame(WAREHOUSE_OBJECTS, "layer string, table_name string")
     return objects.join(wanted, ["layer", "table_name"], "left_semi")
+
+
+FINGERPRINTS = (updates.OPS_LAYER, "warehouse_fingerprints")
+
+
+def fingerprint_warehouse(spark: SparkSession, landed: DataFrame) -> DataFrame:
+    """Fingerprints of all warehouse tables as published, checked against what each was made from.
+
+    The published tables are read back and compared with their models over the layer before. The audit table gets
+    both fingerprints per table and whether they agree, and is returned.
+    """
+    silver = spark.table(".".join(SILVER))
+    made = {
+        BRONZE: models.load_bronze(landed), RAW: spark.table(".".join(BRONZE)), SILVER: models.silver_awards(spark.table(".".join(RAW))),
+        GOLD_FACT: models.fact_awards(silver), GOLD_HOLDERS: models.dim_holders(silver),
+        GOLD_INSTITUTIONS: models.dim_institutions(silver), GOLD_CALENDAR: models.dim_calendar(silver),
+    }
+    found = None
+    for (layer, table), expected in made.items():
+        published = fingerprint(spark.table(f"{layer}.{table}")).select(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "rows", "fingerprint")
+        both = published.crossJoin(fingerprint(expected).select(F.col("rows").alias("made_rows"), F.col("fingerprint").alias("made_fingerprint")))
+        found = both if found is None else found.unionByName(both)
+    ensure_layers(spark, [FINGERPRINTS[0]])
+    agree = (F.col("fingerprint") == F.col("made_fingerprint")) & (F.col("rows") == F.col("made_rows"))
+    refresh_table(found.withColumn("as_made", agree), *FINGERPRINTS)
+    return spark.table(".".join(FINGERPRINTS))
