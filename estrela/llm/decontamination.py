@@ -20,8 +20,10 @@ WINDOW = 8
 LEAST_WORDS = 4
 # Words of an item, about, that a document must hold to be dropped. Less stands in many clean documents.
 LEAST_PASSAGE = 5
-# Scripts written without spaces. Each character is a token, and two count as a word.
-UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Each is a token, and
+# two count as a word. The outer range settles all other letters at once.
+UNSPACED = ("[\\u0E00-\\x{3FFFF}&&[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3005-\\u3007\\u3041-\\u30FF"
+            "\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]]")
 UNITS = ["%", "€", "$", "£", "kg", "g", "mg", "km", "m", "cm", "mm", "mi", "ft", "in", "l", "ml", "s", "min", "h",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "miles", "feet", "inches", "meters",
          "metres", "dollars", "euros", "cents", "pounds", "grams", "kilograms", "kilometers", "litres", "liters"]
@@ -40,7 +42,7 @@ def _tokens(text: Column) -> Column:
     marked = F.regexp_replace(text, f"(?<=\\p{{Nd}}) ?({units})(?![\\p{{L}}\\p{{Nd}}])", f" {UNIT_MARK}$1")
     marked = F.regexp_replace(marked, "([$€£]) ?(?=\\p{Nd})", f" {UNIT_MARK}$1 ")
     marked = F.regexp_replace(marked, "(?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", NAME_MARK)
-    marked = F.regexp_replace(marked, f"([{UNSPACED}])", " $1 ")
+    marked = F.regexp_replace(marked, f"({UNSPACED})", " $1 ")
     words = F.split(F.lower(marked), f"[^\\p{{L}}\\p{{Nd}}%€$£{NAME_MARK}{UNIT_MARK}]+")
     return F.filter(words, lambda w: w != "")
 
@@ -89,7 +91,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
         F.size(F.filter("t", lambda t: ~_is_slot(t))) >= LEAST_WORDS, F.xxhash64(_template(F.col("t")))).alias("template"))
     kept = named.select("item_id", "width", F.coalesce("template", "standing").alias("place"), "standing").select(
         "item_id", "width", "place", F.explode(F.array("place", "standing")).alias("window")).distinct()
-    unspaced = F.size(F.filter("tokens", lambda t: t.rlike(f"^[{UNSPACED}]")))
+    unspaced = F.size(F.filter("tokens", lambda t: t.rlike(f"^{UNSPACED}")))
     words = items.groupBy("item_id").agg(F.min(1 - unspaced / F.size("tokens") / 2).alias("token_words"))
     return kept.join(kept.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")), "item_id").join(words, "item_id")
 
