@@ -7,6 +7,8 @@ write them to the session catalogue first and return the table as read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -440,6 +442,16 @@ def stream_updates_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           _silver(spark, tables_dir))
 
 
+def stream_updates_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver and gold from the landed awards, follow the update feed, and join the gold tables as they are then."""
+    refresh_gold_layer(spark, tables_dir)
+    updates.reset_ledger(spark)
+    feeds.stream_updates_to_gold(spark, tables_dir, "award_updates.parquet",
+                                 _schema_of(spark, tables_dir, "award_updates"), build=uuid.uuid4().hex)
+    gold = [spark.table(".".join(t)) for t in (warehouse.GOLD_FACT, warehouse.GOLD_INSTITUTIONS, warehouse.GOLD_HOLDERS)]
+    return models.join_star(*gold)
+
+
 def stream_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.stream_page_ingest(spark, tables_dir, "datastore_pages.parquet",
                                     _schema_of(spark, tables_dir, "datastore_pages"))

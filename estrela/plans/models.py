@@ -113,7 +113,12 @@ def dim_calendar(silver: DataFrame, date_col: str = "data_disponibilizacao") ->
 
 
 def award_star(silver: DataFrame) -> DataFrame:
-    """The fact joined to its three dimensions, one row per fact row.
+    """The fact joined to its three dimensions, one row per fact row, all derived from ``silver``."""
+    return join_star(fact_awards(silver), dim_institutions(silver), dim_holders(silver))
+
+
+def join_star(fact: DataFrame, institutions: DataFrame, holders: DataFrame) -> DataFrame:
+    """Fact rows with what the dimensions say about them, one row per fact row.
 
     Institutions and holders are joined on their unique keys with ``skew_safe_left_join``: null keys
     pass through and a hot award id joins a broadcast of its one dimension row, so no task receives
@@ -121,9 +126,6 @@ def award_star(silver: DataFrame) -> DataFrame:
     calendar covers every fact date, so they are computed on the fact rows instead of joined: the
     result is the same without a join.
     """
-    fact = fact_awards(silver)
-    institutions = dim_institutions(silver)
-    holders = dim_holders(silver)
     hot = hot_keys_by_column(fact, ["id", "id_bolsa"])
     star = skew_safe_left_join(
         skew_safe_left_join(fact, institutions, "id", hot=hot["id"]), holders, "id_bolsa", hot=hot["id_bolsa"]

@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from estrela.plans import models, sql
+from estrela import jobs
+from estrela.plans import models, sql, updates, warehouse
 from estrela.streaming import feeds
 from tests.compare import assert_same, duck
 
@@ -93,3 +94,65 @@ def test_a_table_stored_as_a_folder_streams_like_one_file(spark, sf001, tmp_path
     table.repartition(3).write.parquet(str(tmp_path / "award_updates.parquet"))
     whole, parts = (feeds.daily_update_counts_stream(spark, d, "award_updates.parquet", table.schema) for d in (sf001, str(tmp_path)))
     assert whole.count() > 0 and sorted(whole.collect()) == sorted(parts.collect())
+
+
+def test_silver_is_current_after_every_batch(spark, sf001):
+    """The feed arrives newest update first, so every later batch holds updates that must not win."""
+    folder, frames = split_feed(spark, f"{sf001}/award_updates.parquet", 3, F.desc("update_id"))
+    table = spark.read.parquet(f"{sf001}/award_updates.parquet")
+    initial = models.silver_awards(spark.read.parquet(f"{sf001}/award_bronze.parquet"))
+    seen = table.limit(0)
+    for i, frame in enumerate(frames):
+        write_part(frame, folder, "award_updates", i)
+        seen = seen.unionByName(frame)
+        got = feeds.stream_updates_to_silver(spark, folder, "award_updates-part*", table.schema, initial, buckets=8)
+        expected = updates.apply_updates(initial, updates.latest_valid(seen))
+        for current in (got, spark.table(".".join(feeds.SILVER_VIEW)).drop("update_id")):
+            assert current.exceptAll(expected).count() == expected.exceptAll(current).count() == 0
+        rejected = spark.table(".".join(feeds.REJECTED_VIEW))
+        assert sorted(rejected.collect()) == sorted(updates.quarantine(seen).collect())
+
+
+# Made-up responses: (fetch_id, page_offset, minute fetched, http_status, ids of the records)
+RESPONSES = [
+    [(1, 0, 1, 200, [1, 2]), (2, 2, 1, 200, [3, 4])],
+    [(4, 0, 3, 200, [1, 5]), (4, 0, 3, 200, [1, 5])],  # record 2 is gone; delivered twice
+    [(3, 0, 2, 200, [1, 2])],  # late: an earlier response than the one held
+    [(6, 2, 5, 500, [])],  # the page's latest response failed
+    [(5, 2, 4, 200, [3, 4])],  # late again: must not bring the records back
+    [(7, 4, 6, 200, [5, 6]), (8, 2, 7, 200, [3])],  # record 5 is on two pages
+]
+CURRENT = [{1: 0, 2: 0, 3: 2, 4: 2}, {1: 0, 5: 0, 3: 2, 4: 2}, {1: 0, 5: 0, 3: 2, 4: 2}, {1: 0, 5: 0}, {1: 0, 5: 0},
+           {1: 0, 5: 4, 6: 4, 3: 2}]
+
+
+def test_page_records_are_current_after_every_batch(spark, sf001, tmp_path):
+    schema = spark.read.parquet(f"{sf001}/datastore_pages.parquet").schema
+    for i, (responses, expected) in enumerate(zip(RESPONSES, CURRENT)):
+        rows = [(fetch_id, "r", offset, 2, minute, status, "application/json", json.dumps(
+            {"success": status == 200, "result": {"records": [{"_id": r, "page": offset} for r in ids], "total": 9}}))
+            for fetch_id, offset, minute, status, ids in responses]
+        raw = spark.createDataFrame(rows, "fetch_id long, resource_id string, page_offset long, page_limit int, minute long, "
+                                          "http_status int, content_type string, body string")
+        write_part(raw.select(*[F.timestamp_seconds(F.col("minute") * 60).alias(f.name) if f.name == "fetched_at" else
+                                F.col(f.name).cast(f.dataType) for f in schema.fields]), str(tmp_path), "pages", i)
+        got = feeds.stream_page_ingest(spark, str(tmp_path), "pages-part*", schema)
+        assert {r.row_id: int(r.record["page"]) for r in got.collect()} == expected, i
+
+
+def test_gold_follows_the_stream_over_a_restart(spark, sf001):
+    folder, frames = split_feed(spark, f"{sf001}/award_updates.parquet", 2, "received_at")
+    schema = spark.read.parquet(f"{sf001}/award_updates.parquet").schema
+    jobs.refresh_gold_layer(spark, sf001)
+    updates.reset_ledger(spark)
+    initial = models.silver_awards(spark.read.parquet(f"{sf001}/award_bronze.parquet"))
+    seen = frames[0].limit(0)
+    for i, frame in enumerate(frames):
+        write_part(frame, folder, "award_updates", i)
+        seen = seen.unionByName(frame)
+        feeds.stream_updates_to_gold(spark, folder, "award_updates-part*", schema, build="test")
+        merged = updates.apply_updates(initial, updates.latest_valid(seen))
+        for table, model in ((warehouse.GOLD_FACT, models.fact_awards), (warehouse.GOLD_HOLDERS, models.dim_holders),
+                             (warehouse.GOLD_INSTITUTIONS, models.dim_institutions), (warehouse.GOLD_CALENDAR, models.dim_calendar)):
+            now, expected = spark.table(".".join(table)), model(merged)
+            assert now.exceptAll(expected).count() == expected.exceptAll(now).count() == 0, table
