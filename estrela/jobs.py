@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estrela.operators import profile, sketches
 from estrela.operators.dates import date_spine
 from estrela.operators.dedup import keep_first
-from estrela.plans import anomalies, extraction, incremental, landed_tables, matching, models, reports, updates, warehouse
+from estrela.plans import anomalies, extraction, incremental, landed_tables, matching, models, reports, updates, versions, warehouse
 from estrela.sources import files, portal
 from estrela.streaming import feeds
 from estrela.session import checkpoint_root, read_table, storage_root
@@ -275,6 +275,14 @@ def silver_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, changes, updates.OPS_LAYER, "silver_change_log")
 
 
+def daily_silver_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver with the days from and until which each row held; rows, removed and added of every day's version."""
+    feed = _updates(spark, tables_dir)
+    quarantine_bad_updates(spark, tables_dir)
+    kept = _publish(spark, versions.silver_versions(_silver(spark, tables_dir), feed), *versions.VERSIONS)
+    return versions.daily_changes(kept, feed)
+
+
 def totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly award totals as they were known at the end of each month, before later corrections."""
     return updates.totals_as_known(_silver(spark, tables_dir), _updates(spark, tables_dir))
@@ -529,3 +537,8 @@ def holder_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holder matcher, learnt from the awards alone, measured on the registered pairs."""
     fitted = matching.fit_match_model(_awards(spark, tables_dir))
     return matching.match_quality(matching.registered_pairs(read_table(spark, tables_dir, "holder_registrations")), fitted)
+
+
+def amount_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned amounts per real person, whose names the holders' register knows in all their spellings."""
+    return matching.amount_by_person(_silver(spark, tables_dir), read_table(spark, tables_dir, "holder_registrations"))

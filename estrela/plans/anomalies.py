@@ -2,8 +2,9 @@
 
 The profile is robust: per group it keeps the median and the median absolute deviation (MAD) of the
 log amount, both from Greenwald-Khanna sketches (``percentile_approx``), so memory per group is
-bounded however many rows a programme has. Groups with few rows fall back to their programme, then to
-all rows. A row's score is its robust z-score, ``|log amount - median| / (1.4826 * MAD)``.
+bounded however many rows a programme has. A group's profile is blended with its programme's, and that with
+the profile of all rows, by weights that grow smoothly with the rows behind them: a few rows say little, and one
+more row never changes much. A row's score is its robust z-score, ``|log amount - median| / (1.4826 * MAD)``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from estrela.functions.text import title_case
 from estrela.operators.joins import hot_keys_by_column, skew_safe_join
 from estrela.session import checkpoint_root
 
-MIN_ROWS = 30
+# Rows at which a group's own profile counts as much as the wider one.
+EVEN_ROWS = 30
 ACCURACY = 10_000
 SCALE = 1.4826
 THRESHOLD = 3.5
@@ -77,27 +79,34 @@ def fit_amount_profile(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def score_amounts(silver: DataFrame, profile: dict[str, DataFrame], min_rows: int = MIN_ROWS,
+def score_amounts(silver: DataFrame, profile: dict[str, DataFrame], even_rows: int = EVEN_ROWS,
                   threshold: float = THRESHOLD) -> DataFrame:
     """Each row with its group's typical amount, its robust z-score and whether it is unusual.
 
-    Each level's profile has one row per group, and rows join it skew-safely on the level's key.
+    ``own_share`` is the weight of the group's own amounts in its profile, 0 for a group that the profile does not
+    know. Each level's profile has one row per group, and rows join it skew-safely on the level's key.
     """
     joined = _keyed(silver)
     hot = hot_keys_by_column(joined, [key for _, key, _ in LEVELS])
     for name, key, _ in LEVELS:
-        p = profile[name].where(F.col("n") >= (min_rows if name != "all" else 1))
-        joined = skew_safe_join(
-            joined, p.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("median", "mad", "level")]), key, "left",
-            hot=hot[key],
-        )
-    median = F.coalesce("median_group", "median_programme", "median_all")
-    mad = F.coalesce("mad_group", "mad_programme", "mad_all")
-    used = F.coalesce("level_group", "level_programme", "level_all")
-    z = F.abs(F.col("x") - median) / F.greatest(F.lit(SCALE) * mad, F.lit(MIN_SPREAD))
+        p = profile[name].select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("n", "median", "mad")])
+        joined = skew_safe_join(joined, p, key, "left", hot=hot[key])
+
+    def weight(name: str) -> Column:
+        n = F.coalesce(F.col(f"n_{name}"), F.lit(0))
+        return n / (n + F.lit(even_rows))
+
+    def blended(value: str) -> Column:
+        wide = F.col(f"{value}_all")
+        for name in ("programme", "group"):
+            wide = wide + weight(name) * (F.coalesce(f"{value}_{name}", F.lit(0.0)) - wide)
+        return wide
+
+    median = blended("median")
+    z = F.abs(F.col("x") - median) / F.greatest(F.lit(SCALE) * blended("mad"), F.lit(MIN_SPREAD))
     return joined.select(
         "id", "id_bolsa", F.col("programme_key").alias("programa"),
         F.col("institution_key").alias("sigla_instituicao"), "valortotalprevisto",
-        F.expm1(median).alias("typical_amount"), used.alias("profile_level"),
+        F.expm1(median).alias("typical_amount"), weight("group").alias("own_share"),
         z.alias("robust_z"), (z > threshold).alias("is_unusual"),
     )

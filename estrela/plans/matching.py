@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions.text import fold_name
 from estrela.operators.dedup import keep_first
+from estrela.session import checkpoint_root
 
 FEATURES = ["edit_similarity", "token_jaccard", "first_token_same", "last_token_same", "sound_same",
             "length_ratio", "initials_same"]
@@ -192,11 +193,16 @@ def score_spellings(landed: DataFrame, fitted: MatchModel) -> DataFrame:
 BLOCK_NAMES = 1000
 
 
-def registered_names(registrations: DataFrame) -> DataFrame:
-    """id_bolsa, name (folded) and the persons who registered it on that award, told apart by their register number."""
+def named_registrations(registrations: DataFrame) -> DataFrame:
+    """id_bolsa, name (folded) and person of every registration that has all three; a person is a register number."""
     person = F.ltrim(F.regexp_replace("cadastro", "[^0-9]", ""), F.lit("0"))
     return registrations.select(F.col("idbolsa").alias("id_bolsa"), fold_name("bolsista").alias("name"), person.alias("person")).where(
-        "id_bolsa is not null and name is not null and person != ''").groupBy("id_bolsa", "name").agg(F.collect_set("person").alias("persons"))
+        "id_bolsa is not null and name is not null and person != ''")
+
+
+def registered_names(registrations: DataFrame) -> DataFrame:
+    """id_bolsa, name (folded) and the persons who registered it on that award."""
+    return named_registrations(registrations).groupBy("id_bolsa", "name").agg(F.collect_set("person").alias("persons"))
 
 
 def registered_pairs(registrations: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
@@ -223,3 +229,53 @@ def match_quality(pairs: DataFrame, fitted: MatchModel) -> DataFrame:
     return judged.groupBy("edits").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if("same_person").alias("same_pairs"),
         F.count_if(F.col("same_person") & called).alias("hits"), F.count_if(~F.col("same_person") & called).alias("false_hits"))
+
+
+# Amounts per person -----------------------------------------------------------------------------------
+
+def _dealt(names: DataFrame, block: str, block_names: int) -> tuple[DataFrame, DataFrame]:
+    """``names`` with a block number per award, and the number of blocks of each award."""
+    blocks = names.groupBy("id_bolsa").agg(F.ceil(F.count(F.lit(1)) / block_names).cast("int").alias(f"{block}s"))
+    return names.join(blocks, "id_bolsa").withColumn(block, F.pmod(F.xxhash64("name"), F.col(f"{block}s")).cast("int")).drop(f"{block}s"), blocks
+
+
+def nearest_persons(asked: DataFrame, registered: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
+    """For each award and name in ``asked``, the least and greatest person among the nearest names registered on it.
+
+    A name fits if its edits are at most half the longer name. Both sides are dealt into blocks and each pair of
+    blocks meets in a key of its own, so an award with very many names is compared by many tasks.
+    """
+    left, left_blocks = _dealt(asked.select("id_bolsa", "name"), "left_block", block_names)
+    right, right_blocks = _dealt(registered.withColumn("other", F.col("name")), "right_block", block_names)
+    left = left.join(right_blocks, "id_bolsa").withColumn("right_block", F.explode(F.sequence(F.lit(0), F.col("right_blocks") - 1)))
+    right = right.join(left_blocks, "id_bolsa").withColumn("left_block", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)))
+    edits, longer = F.levenshtein("name", "other"), F.greatest(F.length("name"), F.length("other"))
+    fitting = left.join(right.drop("name"), ["id_bolsa", "left_block", "right_block"]).where(
+        (F.abs(F.length("name") - F.length("other")) * 2 <= longer) & (edits * 2 <= longer))
+    per_distance = fitting.groupBy("id_bolsa", "name", edits.alias("edits")).agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    nearest = per_distance.groupBy("id_bolsa", "name").agg(F.min(F.struct("edits", "least", "greatest")).alias("n"))
+    return nearest.select("id_bolsa", "name", F.col("n.least").alias("near_least"), F.col("n.greatest").alias("near_greatest"))
+
+
+def amount_by_person(silver: DataFrame, registrations: DataFrame, block_names: int = BLOCK_NAMES) -> DataFrame:
+    """Planned amounts per registered person: person, name, award_ids, rows and total_amount.
+
+    An award row belongs to the person whose name on that award is nearest to the row's holder, however it is
+    spelled. Rows without a fitting name, or with several persons equally near, form one row of their own with a
+    null person. Rows are summed per award and name first, and only names that nobody registered as they stand
+    are compared with others.
+    """
+    register = named_registrations(registrations)
+    registered = register.groupBy("id_bolsa", "name").agg(F.min("person").alias("least"), F.max("person").alias("greatest"))
+    used = silver.groupBy("id_bolsa", fold_name("bolsista").alias("name")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("valortotalprevisto").alias("amount"))
+    checkpoint_root(silver.sparkSession)
+    known = used.join(registered, ["id_bolsa", "name"], "left").checkpoint()
+    near = nearest_persons(known.where("least is null and id_bolsa is not null and name is not null"), registered, block_names)
+    least, greatest = F.coalesce("least", "near_least"), F.coalesce("greatest", "near_greatest")
+    owned = known.join(near, ["id_bolsa", "name"], "left").withColumn("person", F.when(least == greatest, least))
+    totals = owned.groupBy("person").agg(F.countDistinct("id_bolsa").alias("award_ids"), F.sum("rows").alias("rows"),
+                                         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
+    spelled = register.groupBy("person", "name").agg(F.count(F.lit(1)).alias("uses"))
+    names = keep_first(spelled, ["person"], [F.col("uses").desc(), F.col("name").asc()]).select("person", "name")
+    return totals.join(names, "person", "left").select("person", "name", "award_ids", "rows", "total_amount")

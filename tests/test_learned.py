@@ -83,3 +83,16 @@ def test_profile_levels_are_medians_and_mads_within_sketch_error(spark, sf01):
             assert _within_rank(xs, p.median, (n + 1) // 2, slack), (name, k)
             deviations = sorted(abs(x - p.median) for x in xs)
             assert _within_rank(deviations, p.mad, (n + 1) // 2, slack), (name, k)
+
+
+def test_one_more_row_hardly_changes_a_profile(spark):
+    """Made-up amounts: a small group that differs from its programme, with more and more rows."""
+    fields = "id string, id_bolsa string, programa string, instituicaoexecutora_sigla string, valortotalprevisto double"
+    wide = [(f"w{i}", "a", "p", "x", 1000.0 + i) for i in range(400)]
+    typical = []
+    for n in (0, 28, 29, 30, 31, 3000):
+        silver = spark.createDataFrame(wide + [(f"g{i}", "a", "p", "y", 9000.0 + i % 7) for i in range(n)], fields)
+        asked = spark.createDataFrame([("q", "a", "p", "y", 9000.0)], fields)
+        typical.append(anomalies.score_amounts(asked, anomalies.fit_amount_profile(silver)).first().typical_amount)
+    assert typical == sorted(typical) and typical[0] < 1400 and typical[-1] > 8000
+    assert max(b / a for a, b in zip(typical[1:4], typical[2:5])) < 1.05

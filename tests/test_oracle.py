@@ -64,6 +64,8 @@ CASES = [
     (jobs.totals_as_known, "totals_as_known"),
     (jobs.daily_update_counts_stream, "daily_update_counts_stream"),
     (jobs.stream_updates_to_silver, "stream_updates_to_silver"),
+    (jobs.stream_updates_to_gold, "stream_updates_to_gold"),
+    (jobs.daily_silver_versions, "daily_silver_versions"),
 ]
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from estrela.plans import models, updates, warehouse
+from estrela.plans import models, updates, versions, warehouse
 from estrela.sources import portal
 
 AWARD = "_id string, ano string, instituicaoexecutora_sigla string, instituicaoexecutora_nome string, programa string, " \
@@ -95,3 +95,14 @@ def test_page_bodies_stay_out_of_the_ranking(spark, sf001):
         portal.latest_pages(pages).explain("formatted")
     sorts = [block for block in out.getvalue().split("\n\n") if ") Window" in block or ") Sort" in block]
     assert sorts and not any("body" in block for block in sorts)
+
+
+def test_every_day_s_silver_can_be_read(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/award_updates.parquet")
+    silver = models.silver_awards(spark.read.parquet(f"{sf001}/award_bronze.parquet"))
+    kept = versions.silver_versions(silver, feed).cache()
+    days = sorted(r.day for r in feed.select(versions.utc_day("received_at").alias("day")).distinct().collect())
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        arrived = feed.where(versions.utc_day("received_at") <= F.lit(day))
+        expected, got = updates.apply_updates(silver, updates.latest_valid(arrived)), versions.silver_on(kept, day)
+        assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
