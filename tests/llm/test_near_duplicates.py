@@ -84,3 +84,22 @@ def test_signatures_estimate_weighted_similarity():
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates.label_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_just_above_the_threshold_are_found_and_those_below_left(spark):
+    """Made-up texts of random words and a copy of each, with words changed until it is about 0.8 like its original."""
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for i in range(600):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.randrange(60, 400))]
+        copy = list(words)
+        for at in rng.sample(range(len(words)), max(1, round(len(words) * rng.uniform(0.005, 0.04)))):
+            copy[at] = f"new{rng.randrange(5000)}"
+        bags = [shingles(" ".join(w)) for w in (words, copy)]
+        expected[2 * i] = (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
+    got = {r.doc_id: r.group_id for r in near_duplicates.label_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = {i for i in expected if got[i] == got[i + 1]}
+    close = {i for i, s in expected.items() if s >= 0.8}
+    assert sum(0.8 <= expected[i] < 0.85 for i in close) > 50 and len(close) < 550
+    assert linked == close
