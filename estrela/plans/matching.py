@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from estrela.functions.text import fold_name
 from estrela.operators.dedup import keep_first
-from estrela.session import checkpoint_root
+from estrela.operators.joins import skew_safe_join
+from estrela.session import checkpoint_root, stored
 
 FEATURES = ["edit_similarity", "token_jaccard", "first_token_same", "last_token_same", "sound_same",
             "length_ratio", "initials_same"]
@@ -60,11 +61,20 @@ def similarity_features(a: Column, b: Column) -> list[Column]:
 
 
 def spellings(landed: DataFrame) -> DataFrame:
-    """Distinct (award id, spelling, folded name) with how many rows use each spelling."""
-    named = landed.where(F.col("idbolsa").isNotNull()).select(
-        F.col("idbolsa").alias("id_bolsa"), F.col("bolsista").alias("spelling"), fold_name("bolsista").alias("folded")
-    ).where(F.col("folded").isNotNull())
-    return named.groupBy("id_bolsa", "spelling", "folded").agg(F.count(F.lit(1)).alias("uses"))
+    """Distinct (award id, spelling) with its folded name, null for a blank one, and how many rows use it."""
+    used = landed.where(F.col("idbolsa").isNotNull() & F.col("bolsista").isNotNull()).groupBy(
+        F.col("idbolsa").alias("id_bolsa"), F.col("bolsista").alias("spelling")).agg(F.count(F.lit(1)).alias("uses"))
+    return used.select("id_bolsa", "spelling", fold_name("spelling").alias("folded"), "uses")
+
+
+def compared_spellings(landed: DataFrame) -> DataFrame:
+    """``spellings`` next to the canonical one of their award id, stored, as learning and scoring read them often.
+
+    The spellings of an award id that very many rows share, such as a placeholder, are spread over tasks.
+    """
+    # Blank names go only after storing; Spark would otherwise fold the name of every row to drop them first.
+    spelled = stored(spellings(landed), "spellings").where("folded is not null")
+    return stored(skew_safe_join(spelled, canonical_spellings(spelled), "id_bolsa", "inner"), "compared-spellings")
 
 
 # Portuguese name connectives that a variant may leave out.
@@ -99,17 +109,16 @@ def edited(name: Column, seed: Column) -> Column:
     )
 
 
-def training_pairs(spelled: DataFrame) -> DataFrame:
+def training_pairs(compared: DataFrame) -> DataFrame:
     """Labelled pairs of folded names: edits of a name (1.0) and names of different people (0.0)."""
-    canonical = canonical_spellings(spelled)
+    canonical = compared.where(F.col("spelling") == F.col("canonical")).select("id_bolsa", "canonical_folded")
     seed = F.xxhash64("id_bolsa", "canonical_folded")
     same = canonical.select(
         "id_bolsa", F.col("canonical_folded").alias("a"), edited(F.col("canonical_folded"), seed).alias("b"),
         F.lit(1.0).alias("label"),
     ).where(F.col("a") != F.col("b"))
-    within = spelled.select("id_bolsa", "folded").distinct().join(canonical, "id_bolsa").where(
-        F.col("folded") != F.col("canonical_folded")
-    ).select("id_bolsa", F.col("canonical_folded").alias("a"), F.col("folded").alias("b"), F.lit(0.0).alias("label"))
+    within = compared.where(F.col("folded") != F.col("canonical_folded")).select(
+        "id_bolsa", F.col("canonical_folded").alias("a"), F.col("folded").alias("b"), F.lit(0.0).alias("label")).distinct()
     h = F.xxhash64("id_bolsa")
     bucket = Window.partitionBy(F.pmod(h, F.lit(HASH_BUCKETS))).orderBy(h, "id_bolsa")
     neighbour = canonical.select(
@@ -119,13 +128,6 @@ def training_pairs(spelled: DataFrame) -> DataFrame:
     return same.unionByName(within).unionByName(neighbour)
 
 
-def spelling_pairs(spelled: DataFrame) -> DataFrame:
-    """Every spelling of an award id next to the id's canonical spelling."""
-    return spelled.join(canonical_spellings(spelled), "id_bolsa").select(
-        "id_bolsa", "spelling", "canonical", F.col("folded").alias("a"), F.col("canonical_folded").alias("b")
-    )
-
-
 def with_features(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", *similarity_features(F.col("a"), F.col("b")))
 
@@ -142,8 +144,13 @@ class MatchModel:
 
 def fit_match_model(landed: DataFrame) -> MatchModel:
     """Fit on pairs of award ids outside the hold-out; area under ROC on the held-out ids."""
-    pairs = with_features(training_pairs(spellings(landed)))
-    train, test = pairs.where(~_holdout()), pairs.where(_holdout())
+    return fit_on_spellings(compared_spellings(landed))
+
+
+def fit_on_spellings(compared: DataFrame) -> MatchModel:
+    """``fit_match_model`` on the awards' ``compared_spellings``."""
+    pairs = stored(with_features(training_pairs(compared)).select("label", *FEATURES, _holdout().alias("held_out")), "training-pairs")
+    train, test = pairs.where("not held_out"), pairs.where("held_out")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
@@ -179,7 +186,12 @@ def score_spellings(landed: DataFrame, fitted: MatchModel) -> DataFrame:
 
     Spellings equal after folding are matches by definition (probability 1).
     """
-    scored = fitted.model.transform(with_features(spelling_pairs(spellings(landed))))
+    return score_compared(compared_spellings(landed), fitted)
+
+
+def score_compared(compared: DataFrame, fitted: MatchModel) -> DataFrame:
+    """``score_spellings`` of the awards' ``compared_spellings``."""
+    scored = fitted.model.transform(with_features(compared.withColumnsRenamed({"folded": "a", "canonical_folded": "b"})))
     prob = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(vector_to_array(F.col("probability"))[1])
     return scored.select(
         "id_bolsa", "spelling", "canonical", *FEATURES, prob.alias("match_probability"),

@@ -96,3 +96,21 @@ def test_one_more_row_hardly_changes_a_profile(spark):
         typical.append(anomalies.score_amounts(asked, anomalies.fit_amount_profile(silver)).first().typical_amount)
     assert typical == sorted(typical) and typical[0] < 1400 and typical[-1] > 8000
     assert max(b / a for a, b in zip(typical[1:4], typical[2:5])) < 1.05
+
+
+def test_match_model_reads_the_awards_once(spark):
+    # Made-up awards for the test: half of the rows share one placeholder id.
+    names = ["Ana Souza", "ANA SOUZA", "Rui Lima Melo", "Eva da Costa", " ", None]
+    rows = [("0" if i % 2 else str(i // 12), names[i % 6] and f"{names[i % 6]} {'abcdefgh'[i % 8]}".rstrip()) for i in range(600)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    landed = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(counted), "idbolsa string, bolsista string")
+    compared = matching.compared_spellings(landed)
+    scored = matching.score_compared(compared, matching.fit_on_spellings(compared)).collect()
+    assert read.value == len(rows)
+    assert {(r.id_bolsa, r.spelling) for r in scored} == {(i, n) for i, n in rows if n and n.strip()}
+    assert len({(r.id_bolsa, r.canonical) for r in scored}) == len({r.id_bolsa for r in scored})
