@@ -223,7 +223,7 @@ def registered_pairs(registrations: DataFrame, block_names: int = BLOCK_NAMES) -
     An award's names are dealt into blocks of about ``block_names``, and each pair of blocks meets in a key of its
     own, so an award with very many names is compared by many tasks.
     """
-    names = registered_names(registrations)
+    names = stored(registered_names(registrations), "registered-names")
     blocks = names.groupBy("id_bolsa").agg(F.ceil(F.count(F.lit(1)) / block_names).cast("int").alias("blocks")).where("blocks > 0")
     dealt = names.join(blocks, "id_bolsa").withColumn("block", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
